@@ -1,12 +1,15 @@
 """Unpenalised logistic regression for many scopes at once.
 
-Each Newton-Raphson step is one grouped Spark aggregate over the cached
-training design: per scope it sums the gradient, the Hessian's upper triangle
-and the log-likelihood of the current coefficients.  Partial sums are taken
-map-side, so a scope holding a third of all rows costs no more than any other
-and never meets in one task.  Only the per-scope sums (22 + 253 + 1 numbers)
-reach the driver, where a 22 x 22 system is solved per scope: the same split
-of work as MLlib's optimiser, but every scope advances in the same pass.
+The fit is damped Newton-Raphson.  Each iteration is one pass over the cached
+training design: every task turns its Arrow batches into numpy blocks and sums,
+per scope and per trial step length, the log-likelihood, the gradient and the
+Hessian's upper triangle; Spark adds those partial sums up by scope
+(``Summarizer.sum``).  Partial sums are taken inside each task, so a scope
+holding a third of all rows costs no more than any other and never meets in
+one task.  Only per-scope totals (1 + 22 + 253 numbers per step length) reach
+the driver, where a 22 x 22 system is solved per scope and the best step
+length kept: the same split of work as MLlib's optimiser, but every scope
+advances in the same pass and the line search costs no extra pass.
 
 Features are standardised with the scope's training mean and sample standard
 deviation, and coefficients are reported on that scale.  A constant feature is
@@ -19,6 +22,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, MapType,
@@ -30,6 +36,9 @@ from pluvial.operators.features import category_dictionaries, feature_columns, s
 # A model table of more scopes than this is joined by shuffle instead of broadcast.
 MAX_BROADCAST_SCOPES = 50_000
 
+# Step lengths tried along each Newton direction, all in the same pass.
+STEP_LENGTHS = (1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125)
+
 MODEL_SCHEMA = StructType([
     StructField("scope", StringType()),
     StructField("dictionaries", ArrayType(MapType(StringType(), IntegerType()))),
@@ -139,32 +148,35 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
         (s, [maps[s].get(c, {}) for c in categoricals], [len(maps[s].get(c, {})) for c in categoricals],
          info[s][2], info[s][3], None, info[s][0], info[s][1], None) for s in fit_scopes])
     joined = _join_model(rows, design_model, "scope", len(fit_scopes))
-    design = joined.select("scope", "label", F.array(*standardized(feats)).alias("z")) \
+    z_cols = [f"z{i}" for i in range(d)]
+    design = joined.select("scope", "label", *[z.alias(n) for z, n in zip(standardized(feats), z_cols)]) \
         .persist()
 
     coef = {s: np.zeros(d + 1) for s in fit_scopes}
-    loglik = {s: -np.inf for s in fit_scopes}
     iterations = {s: 0 for s in fit_scopes}
-    step_taken = {s: np.zeros(d + 1) for s in fit_scopes}
-    active = set(fit_scopes)
     try:
+        state = {s: v[0] for s, v in _newton_sums(design, {s: [coef[s]] for s in fit_scopes}, d).items()}
+        active = set(fit_scopes)
         for _ in range(max_iter):
             if not active:
                 break
-            sums = _newton_sums(spark, design, {s: coef[s] for s in active}, d)
+            candidates, steps = {}, {}
+            for s in active:
+                _, g, h = state[s]
+                steps[s] = _newton_step(g, h)
+                candidates[s] = [coef[s] + t * steps[s] for t in STEP_LENGTHS]
+            results = _newton_sums(design, candidates, d)
             for s in list(active):
-                g, h, ll = sums[s]
                 iterations[s] += 1
-                if ll < loglik[s] - 1e-9 * abs(loglik[s]):
-                    # The last step overshot: go back half-way and evaluate again.
-                    coef[s] = coef[s] - step_taken[s] / 2
-                    step_taken[s] = step_taken[s] / 2
+                ll_now = state[s][0]
+                best = max(range(len(STEP_LENGTHS)), key=lambda k: results[s][k][0])
+                if results[s][best][0] < ll_now:
+                    active.discard(s)  # no step length improves: at the optimum
                     continue
-                loglik[s] = ll
-                step = _newton_step(g, h)
-                coef[s] = coef[s] + step
-                step_taken[s] = step
-                if np.max(np.abs(step)) < tol * max(1.0, float(np.max(np.abs(coef[s])))):
+                coef[s] = candidates[s][best]
+                state[s] = results[s][best]
+                moved = STEP_LENGTHS[best] * np.max(np.abs(steps[s]))
+                if moved < tol * max(1.0, float(np.max(np.abs(coef[s])))):
                     active.discard(s)
     finally:
         design.unpersist()
@@ -189,29 +201,56 @@ def _dict_frame(spark: SparkSession, rows: list) -> DataFrame:
                                    r["category_index"]) for r in rows], schema)
 
 
-def _newton_sums(spark: SparkSession, design: DataFrame, coef: dict[str, np.ndarray], d: int):
-    """One pass: gradient, Hessian (upper triangle) and log-likelihood per scope."""
-    coef_df = spark.createDataFrame([(s, [float(v) for v in w]) for s, w in coef.items()],
-                                    "scope string, coefficients array<double>")
-    joined = _join_model(design, coef_df, "scope", len(coef))
-    z = [F.lit(1.0)] + [F.col("z")[i] for i in range(d)]
-    eta = linear_score([F.col("z")[i] for i in range(d)], F.col("coefficients"))
-    scored = joined.select("scope", "label", "z", eta.alias("eta"))
-    p = sigmoid(F.col("eta"))
-    scored = scored.select("scope", "label", "z", "eta", p.alias("p"))
-    r = F.col("label") - F.col("p")
-    w = F.col("p") * (F.lit(1.0) - F.col("p"))
-    aggs = [F.sum(r * z[j]).alias(f"g{j}") for j in range(d + 1)]
-    aggs += [F.sum(w * z[j] * z[k]).alias(f"h{j}_{k}") for j in range(d + 1) for k in range(j, d + 1)]
-    aggs.append(F.sum(F.col("label") * F.col("eta") - softplus(F.col("eta"))).alias("ll"))
-    out = {}
-    for row in scored.groupBy("scope").agg(*aggs).collect():
-        g = np.array([row[f"g{j}"] for j in range(d + 1)], dtype=float)
+def _partial_sums(candidates: dict[str, list[np.ndarray]], d: int):
+    """Per-partition function: log-likelihood, gradient and Hessian at every candidate.
+
+    Works on Arrow batches with numpy and yields one partial sum per scope and
+    candidate for the whole partition; Spark adds the partials up.
+    """
+    z_cols = [f"z{i}" for i in range(d)]
+    upper = np.triu_indices(d + 1)
+
+    def run(batches):
+        acc: dict[tuple[str, int], np.ndarray] = {}
+        for pdf in batches:
+            for scope, part in pdf.groupby("scope", sort=False):
+                ws = candidates.get(scope)
+                if ws is None:
+                    continue
+                x = np.empty((len(part), d + 1))
+                x[:, 0] = 1.0
+                x[:, 1:] = part[z_cols].to_numpy(dtype=float)
+                y = part["label"].to_numpy(dtype=float)
+                for k, w in enumerate(ws):
+                    eta = x @ w
+                    p = 0.5 * (1.0 + np.tanh(0.5 * eta))
+                    ll = float(np.sum(y * eta - np.logaddexp(0.0, eta)))
+                    g = x.T @ (y - p)
+                    h = (x * (p * (1.0 - p))[:, None]).T @ x
+                    v = np.concatenate([[ll], g, h[upper]])
+                    key = (scope, k)
+                    acc[key] = acc[key] + v if key in acc else v
+        if acc:
+            yield pd.DataFrame({"scope": [k[0] for k in acc], "k": [k[1] for k in acc],
+                                "v": [v.tolist() for v in acc.values()]})
+
+    return run
+
+
+def _newton_sums(design: DataFrame, candidates: dict[str, list[np.ndarray]], d: int):
+    """One pass over the design: (log-likelihood, gradient, Hessian) per scope and candidate."""
+    parts = design.mapInPandas(_partial_sums(candidates, d), "scope string, k int, v array<double>")
+    totals = parts.withColumn("v", array_to_vector("v")).groupBy("scope", "k") \
+        .agg(Summarizer.sum(F.col("v")).alias("v")).collect()
+    upper = np.triu_indices(d + 1)
+    out: dict[str, list] = {s: [None] * len(ws) for s, ws in candidates.items()}
+    for row in totals:
+        v = row["v"].toArray()
+        g = v[1:d + 2]
         h = np.zeros((d + 1, d + 1))
-        for j in range(d + 1):
-            for k in range(j, d + 1):
-                h[j, k] = h[k, j] = row[f"h{j}_{k}"]
-        out[row["scope"]] = (g, h, float(row["ll"]))
+        h[upper] = v[d + 2:]
+        h = h + np.triu(h, 1).T
+        out[row["scope"]][row["k"]] = (float(v[0]), g, h)
     return out
 
 

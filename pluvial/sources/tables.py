@@ -26,3 +26,16 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result to a new folder under the shared folder and read it back.
+
+    Used where several passes read the same expensive input (a model fit
+    reads the cleaned rows for dictionaries, statistics, every optimiser step
+    and scoring): the upstream shuffle runs once, and a lost executor costs a
+    re-read of stored files instead of recomputing the whole lineage.
+    """
+    from pluvial.session import run_dir
+
+    return write_table(df, run_dir(df.sparkSession, job))
