@@ -9,3 +9,20 @@ jobs in ``pluvial.plans`` read tables and compose operators, and
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Functions that run inside tasks (the per-partition model sums, the
+    streaming state function) then work on executors that do not have the
+    package installed; clusters may still ship it with ``--py-files``.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

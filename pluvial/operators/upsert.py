@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from pluvial import spec
@@ -59,10 +60,12 @@ class LatestArrivalTable:
 
     def _applied_changes(self) -> DataFrame | None:
         try:
-            changes = self.spark.read.parquet(self.changes_path)
+            inferred = self.spark.read.parquet(self.changes_path).schema
         except AnalysisException:
             return None
-        changes = changes.withColumn("batch", F.col("batch").cast("string"))
+        # Keep batch names as text: partition discovery would read "000012" as 12.
+        schema = StructType([StructField("batch", StringType()) if f.name == "batch" else f for f in inferred])
+        changes = self.spark.read.schema(schema).parquet(self.changes_path)
         return changes.join(self.log().select("batch"), "batch", "left_semi")
 
     def apply(self, feed: DataFrame, batch: Column) -> DataFrame:

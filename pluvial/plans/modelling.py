@@ -15,7 +15,7 @@ from pluvial import spec
 from pluvial.functions.hashing import row_hash
 from pluvial.operators import logistic
 from pluvial.operators.evaluate import calibration_bands, confusion, exact_auc, log_loss
-from pluvial.operators.features import category_dictionaries, feature_columns
+from pluvial.operators import features
 from pluvial.operators.split import first_by_key
 from pluvial.plans.cleaning import cleaned, national_scope
 from pluvial.session import run_dir
@@ -86,10 +86,10 @@ def coefficient_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefs.select("term", "coefficient", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def category_dictionaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category-to-number dictionaries of the four categorical features, national training rows."""
     train = training_rows(prepare(spark, data_dir))
-    return category_dictionaries(train, spec.CATEGORICALS, ("scope",)).select(
+    return features.category_dictionaries(train, spec.CATEGORICALS, ("scope",)).select(
         "column_name", "value", "n_train", "category_index")
 
 
@@ -106,12 +106,12 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = prepare(spark, data_dir)
     model = fit_dictionaries(rows)
     joined = rows.join(F.broadcast(model), "scope")
-    return joined.select(*KEY, F.array(*feature_columns()).alias("features"))
+    return joined.select(*KEY, F.array(*features.feature_columns()).alias("features"))
 
 
 def fit_dictionaries(rows: DataFrame) -> DataFrame:
     """Per-scope dictionary maps and sizes as one small row per scope."""
-    d = category_dictionaries(training_rows(rows), spec.CATEGORICALS, ("scope",))
+    d = features.category_dictionaries(training_rows(rows), spec.CATEGORICALS, ("scope",))
     per_col = d.groupBy("scope", "column_name").agg(
         F.map_from_entries(F.collect_list(F.struct("value", "category_index"))).alias("m"),
         F.count(F.lit(1)).cast("int").alias("n"))
