@@ -9,13 +9,29 @@ from pyspark.sql import functions as F
 # fraction alone, optional exponent with a signed integer.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Leading or trailing Unicode white space (no-break space included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space characters: ASCII controls and space, NEL, no-break
+# space, ogham space, the U+2000 to U+200A spaces, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic space.
+WHITE_SPACE = (" \t\n\u000b\f\r\u001c\u001d\u001e\u001f\u0085\u00a0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+
+_INF = float("inf")
 
 
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a plain trim, no regex)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
+def number_or_null(trimmed: Column) -> Column:
+    """The double a trimmed text spells by the number rule, NaN or infinite when it overflows."""
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+
+
+def finite(v: Column) -> Column:
+    """The value when finite, else null (NaN and infinities fail the comparison)."""
+    return F.when(F.abs(v) < F.lit(_INF), v)
 
 
 def parse_number(c: Column) -> Column:
@@ -25,9 +41,7 @@ def parse_number(c: Column) -> Column:
     (NA, empty), decimal commas, words, NaN, Infinity and junk give null.
     Sentinels such as -9999 are numbers and are kept.
     """
-    t = strip_space(c)
-    v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    return finite(number_or_null(strip_space(c)))
 
 
 def is_na_token(c: Column) -> Column:

@@ -21,4 +21,4 @@ def two_decimals(c: Column) -> Column:
     text, read back as an exact decimal and rounded half-up.
     """
     exact = c.cast("string").try_cast("decimal(38,18)")
-    return F.when(c.isNotNull(), F.format_string("%.2f", F.round(exact, 2)))
+    return F.round(exact, 2).cast("decimal(38,2)").cast("string")

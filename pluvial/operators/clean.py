@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvial import spec
-from pluvial.functions.parse import parse_number
+from pluvial.functions.parse import finite, number_or_null, strip_space
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
@@ -25,8 +25,16 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
 
 
 def parse_numbers(df: DataFrame, cols: Sequence[str] = spec.READINGS) -> DataFrame:
-    """Parse text columns into doubles in place; junk and missing tokens become null."""
-    return df.withColumns({c: parse_number(F.col(c)) for c in cols})
+    """Parse text columns into doubles in place; junk and missing tokens become null.
+
+    Three projections (trim, match and cast, finiteness) so that each text is
+    trimmed and matched once: the optimizer keeps a projection apart rather
+    than copy a regex match into every place that reads it.
+    """
+    trimmed = df.withColumns({f"_t_{c}": strip_space(F.col(c)) for c in cols})
+    matched = trimmed.withColumns({f"_v_{c}": number_or_null(F.col(f"_t_{c}")) for c in cols})
+    parsed = matched.withColumns({c: finite(F.col(f"_v_{c}")) for c in cols})
+    return parsed.drop(*[f"_t_{c}" for c in cols], *[f"_v_{c}" for c in cols])
 
 
 def column_means(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -27,6 +27,7 @@ def spark():
     builder = (SparkSession.builder.master("local[8]")
                .appName("pluvial-tests")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
