@@ -109,11 +109,16 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
     rows = train.select(F.col(by).cast("string").alias("scope"), F.col(label).cast("double").alias("label"),
                         *categoricals, *numerics)
 
-    dict_long = category_dictionaries(rows, categoricals, ("scope",))
-    dict_rows = dict_long.collect()  # size: scopes x distinct category values
     maps: dict[str, dict[str, dict[str, int]]] = {}
-    for r in dict_rows:
-        maps.setdefault(r["scope"], {}).setdefault(r["column_name"], {})[r["value"]] = r["category_index"]
+    dict_rows = []
+    if categoricals:
+        # Size: scopes x distinct category values.
+        dict_rows = category_dictionaries(rows, categoricals, ("scope",)).collect()
+        for r in dict_rows:
+            maps.setdefault(r["scope"], {}).setdefault(r["column_name"], {})[r["value"]] = r["category_index"]
+    else:
+        for r in rows.select("scope").distinct().collect():
+            maps[r["scope"]] = {}
 
     scopes = sorted(maps)
     prelim = _model_frame(spark, [
