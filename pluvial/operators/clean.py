@@ -24,6 +24,18 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_rows(df: DataFrame, cols: Sequence[str], key: Sequence[str] = spec.ROW_KEY) -> DataFrame:
+    """The deduplicated rows projected to ``key`` and ``cols``.
+
+    Valid when rows equal in ``key`` are copies of each other, as the feed
+    guarantees for (station_id, Date, received_at): deduplicating the narrow
+    projection then gives exactly the projected deduplicated rows, and the
+    shuffle carries a few columns instead of whole rows.
+    """
+    keep = list(dict.fromkeys([*key, *cols]))
+    return df.select(*keep).distinct()
+
+
 def parse_numbers(df: DataFrame, cols: Sequence[str] = spec.READINGS) -> DataFrame:
     """Parse text columns into doubles in place; junk and missing tokens become null.
 

@@ -36,6 +36,9 @@ from pluvial.operators.features import category_dictionaries, feature_columns, s
 # A model table of more scopes than this is joined by shuffle instead of broadcast.
 MAX_BROADCAST_SCOPES = 50_000
 
+# Relative log-likelihood gain below which a scope counts as converged.
+LL_TOL = 1e-12
+
 # Step lengths tried along each Newton direction, all in the same pass.
 STEP_LENGTHS = (1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125)
 
@@ -181,7 +184,11 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
                 coef[s] = candidates[s][best]
                 state[s] = results[s][best]
                 moved = STEP_LENGTHS[best] * np.max(np.abs(steps[s]))
-                if moved < tol * max(1.0, float(np.max(np.abs(coef[s])))):
+                gain = state[s][0] - ll_now
+                # Stop when the step or the likelihood gain is negligible; the second
+                # also ends scopes whose classes separate and have no finite optimum.
+                if moved < tol * max(1.0, float(np.max(np.abs(coef[s])))) \
+                        or gain < LL_TOL * max(1.0, abs(ll_now)):
                     active.discard(s)
     finally:
         design.unpersist()

@@ -26,8 +26,13 @@ NATIONAL = "all"
 
 
 def prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged national rows: cleaned, known place, split flag, 0/1 label, scope 'all'."""
-    rows = national_scope(cleaned(spark, data_dir)).withColumn("scope", F.lit(NATIONAL))
+    """Staged national rows: cleaned, known place, split flag, 0/1 label, scope 'all'.
+
+    Columns no model job reads (free-text remarks, file names, next-day
+    rainfall) are left out of the staged copy.
+    """
+    rows = national_scope(cleaned(spark, data_dir).drop("remarks", "source_file", "RISK_MM")) \
+        .withColumn("scope", F.lit(NATIONAL))
     return stage(rows, "national_rows")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvial import spec
 from pluvial.functions.parse import is_na_token, parse_number
-from pluvial.operators.clean import drop_exact_duplicates, parse_numbers
+from pluvial.operators.clean import distinct_rows, drop_exact_duplicates, parse_numbers
 from pluvial.sources.tables import observations
 
 KEY = list(spec.ROW_KEY)
@@ -33,7 +33,7 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: rows, distinct rows and exact repeats."""
     raw = observations(spark, data_dir)
     total = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct = drop_exact_duplicates(raw).groupBy("source_file").agg(F.count(F.lit(1)).alias("n_distinct"))
+    distinct = distinct_rows(raw, ["source_file"]).groupBy("source_file").agg(F.count(F.lit(1)).alias("n_distinct"))
     return total.join(distinct, "source_file", "left").select(
         "source_file", "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"))
 
@@ -63,7 +63,7 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparseable_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct junk texts in numeric readings (not NA, not a number), with counts."""
-    dedup = drop_exact_duplicates(observations(spark, data_dir)).select(*spec.READINGS)
+    dedup = distinct_rows(observations(spark, data_dir), spec.READINGS)
     long = unpivot(dedup.withColumn("_id", F.lit(0)), ["_id"], list(spec.READINGS), "column_name", "raw_text")
     junk = long.where(F.col("raw_text").isNotNull() & ~is_na_token(F.col("raw_text"))
                       & parse_number(F.col("raw_text")).isNull())
@@ -72,7 +72,7 @@ def unparseable_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed readings outside their physically plausible closed range, one row per cell."""
-    parsed = parse_numbers(drop_exact_duplicates(observations(spark, data_dir)).select(*KEY, *spec.READINGS))
+    parsed = parse_numbers(distinct_rows(observations(spark, data_dir), spec.READINGS))
     flagged = F.array(*[
         F.when(~F.col(c).between(lo, hi), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
         for c, (lo, hi) in spec.PLAUSIBLE_RANGES.items()])
@@ -113,7 +113,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place and month: rows, rows arriving over 48 hours after the day began, largest delay."""
     from pluvial.functions.hashing import epoch_micros
 
-    dedup = drop_exact_duplicates(observations(spark, data_dir))
+    dedup = distinct_rows(observations(spark, data_dir), ["Location"])
     day_start = F.unix_date("Date").cast("long") * F.lit(86_400_000_000)
     delay = (epoch_micros(dedup, "received_at") - day_start) / F.lit(3_600_000_000.0)
     rows = dedup.select("Location", F.trunc("Date", "month").alias("month"), delay.alias("delay"))
@@ -124,7 +124,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_today_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place: rows whose RainToday can be checked against Rainfall, and those that disagree."""
-    dedup = drop_exact_duplicates(observations(spark, data_dir))
+    dedup = distinct_rows(observations(spark, data_dir), ["Location", "RainToday", "Rainfall"])
     rain = parse_number(F.col("Rainfall"))
     checked = F.col("RainToday").isin("Yes", "No") & rain.isNotNull()
     disagree = checked & (((F.col("RainToday") == "Yes") & (rain <= spec.RAIN_DAY_MM))
@@ -140,7 +140,7 @@ def approx_distinct_stations(spark: SparkSession, data_dir: str, rsd: float = 0.
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Quartiles of each parsed reading over the deduplicated feed, rank error 1/accuracy."""
-    parsed = parse_numbers(drop_exact_duplicates(observations(spark, data_dir)).select(*spec.READINGS))
+    parsed = parse_numbers(distinct_rows(observations(spark, data_dir), spec.READINGS))
     aggs = []
     for c in spec.READINGS:
         aggs.append(F.count(c).alias(f"{c}__n"))
@@ -154,7 +154,7 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct place names as sent (variants separate, null included), with row counts."""
-    return drop_exact_duplicates(observations(spark, data_dir)).groupBy("Location") \
+    return distinct_rows(observations(spark, data_dir), ["Location"]).groupBy("Location") \
         .agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvial.functions.parse import parse_number, strip_space
-from pluvial.operators.clean import drop_exact_duplicates
+from pluvial.operators.clean import distinct_rows
 from pluvial.plans.climate import current_rows
 from pluvial.sources.tables import observations, read_table
 
@@ -42,7 +42,7 @@ def station_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are first counted per (station, place as sent), so the register join
     sees a handful of rows per station.
     """
-    dedup = drop_exact_duplicates(observations(spark, data_dir))
+    dedup = distinct_rows(observations(spark, data_dir), ["Location"])
     per = dedup.groupBy("station_id", "Location").agg(F.count(F.lit(1)).alias("n"))
     reg = read_table(spark, data_dir, "stations").select("station_id", F.col("location").alias("home_location"),
                                                          F.lit(True).alias("_known"))
@@ -72,7 +72,7 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place names as sent that match a known location only after trimming and case folding."""
-    per = drop_exact_duplicates(observations(spark, data_dir)).where(F.col("Location").isNotNull()) \
+    per = distinct_rows(observations(spark, data_dir), ["Location"]).where(F.col("Location").isNotNull()) \
         .groupBy("Location").agg(F.count(F.lit(1)).alias("n_rows"))
     known = read_table(spark, data_dir, "locations").select(F.col("location").alias("canonical"))
     exact = per.join(known, per["Location"] == known["canonical"], "left_anti")
