@@ -39,6 +39,11 @@ MAX_BROADCAST_SCOPES = 50_000
 # Relative log-likelihood gain below which a scope counts as converged.
 LL_TOL = 1e-12
 
+# Mean log-loss below which a scope's classes count as separated: the
+# likelihood then has no finite maximum and further steps only grow the
+# coefficients.
+SEPARATED_LOSS = 1e-6
+
 # Step lengths tried along each Newton direction, all in the same pass.
 STEP_LENGTHS = (1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125)
 
@@ -142,6 +147,9 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
         if n_yes == 0 or n_yes == n:
             unfitted[r["scope"]] = "training rows lack one of the classes"
             continue
+        if n <= len(feats) + 1:
+            unfitted[r["scope"]] = f"{n} training rows cannot determine {len(feats) + 1} coefficients"
+            continue
         means = [float(r[f"m{i}"]) for i in range(d)]
         stds = [float(r[f"s{i}"]) if r[f"s{i}"] is not None else 0.0 for i in range(d)]
         info[r["scope"]] = (n, n_yes, means, stds)
@@ -187,8 +195,9 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
                 gain = state[s][0] - ll_now
                 # Stop when the step or the likelihood gain is negligible; the second
                 # also ends scopes whose classes separate and have no finite optimum.
+                separated = state[s][0] > -SEPARATED_LOSS * info[s][0]
                 if moved < tol * max(1.0, float(np.max(np.abs(coef[s])))) \
-                        or gain < LL_TOL * max(1.0, abs(ll_now)):
+                        or gain < LL_TOL * max(1.0, abs(ll_now)) or separated:
                     active.discard(s)
     finally:
         design.unpersist()
