@@ -46,7 +46,7 @@ def cast_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations with exact repeats removed, values unchanged."""
-    return drop_exact_duplicates(observations(spark, data_dir))
+    return drop_exact_duplicates(observations(spark, data_dir)).select(*spec.OBSERVATION_COLUMNS)
 
 
 def numeric_column_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvial import spec
 from pluvial.operators.upsert import LatestArrivalTable
 from pluvial.session import run_dir
 from pluvial.sources.tables import observations
@@ -29,4 +30,4 @@ def observation_upsert_load(spark: SparkSession, data_dir: str, state_dir: str |
     table = LatestArrivalTable(spark, state_dir or run_dir(spark, "observation_upsert_load"))
     feed = observations(spark, data_dir)
     table.apply(feed, arrival_month())
-    return table.current().select(*feed.columns)
+    return table.current().select(*spec.OBSERVATION_COLUMNS)

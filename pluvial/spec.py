@@ -31,6 +31,12 @@ CLASSES = ("No", "Yes")
 POSITIVE = "Yes"
 NEGATIVE = "No"
 
+# Feed columns in table order: key, place, readings, categories, label, extras.
+OBSERVATION_COLUMNS = (
+    "station_id", "Date", "received_at", "Location", *READINGS,
+    *CATEGORICALS, "RainTomorrow", "RISK_MM", "PXW", "source_file", "remarks",
+)
+
 # Row identity in the raw feed and in the current (latest arrival) table.
 ROW_KEY = ("station_id", "Date", "received_at")
 DAY_KEY = ("station_id", "Date")
