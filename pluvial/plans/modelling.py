@@ -157,6 +157,31 @@ def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_bands(_scored_test(spark, data_dir))
 
 
+def holdout_brier_score(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Mean squared error of held-out probabilities, split into reliability, resolution and uncertainty.
+
+    Over labelled national test rows: brier = mean((p - y)^2).  With rows
+    grouped in probability bands (tenths), reliability = sum n_k (mean p_k -
+    share_k)^2 / N, resolution = sum n_k (share_k - share)^2 / N and
+    uncertainty = share (1 - share); brier is close to reliability -
+    resolution + uncertainty, exactly so when probabilities are constant
+    within bands.  One grouped pass for the bands, one for the totals.
+    """
+    scored = _scored_test(spark, data_dir).where(F.col("label").isNotNull())
+    per_band = calibration_bands(scored, bands=bands)
+    totals = scored.agg(F.count(F.lit(1)).alias("n_eval"),
+                        F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier"),
+                        F.avg("label").alias("share"))
+    joined = per_band.crossJoin(F.broadcast(totals))
+    return joined.groupBy("n_eval", "brier", "share").agg(
+        (F.sum(F.col("n_rows") * (F.col("mean_probability") - F.col("yes_share")) ** 2)
+         / F.first("n_eval")).alias("reliability"),
+        (F.sum(F.col("n_rows") * (F.col("yes_share") - F.col("share")) ** 2) / F.first("n_eval"))
+        .alias("resolution")) \
+        .select("n_eval", "brier", "reliability", "resolution",
+                (F.col("share") * (F.lit(1.0) - F.col("share"))).alias("uncertainty"))
+
+
 def national_model_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit, save and reload the national model; report held-out AUC and log loss.
 

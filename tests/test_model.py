@@ -158,3 +158,18 @@ def test_cross_validation_folds(spark, sf_dir):
     for r in rows:
         assert r["n_train"] + r["n_eval"] == total
         assert 0.6 < r["auc"] < 0.9
+
+
+def test_brier_score_matches_pandas(spark, sf_dir):
+    got = M.holdout_brier_score(spark, sf_dir).first()
+    pdf = M.holdout_scores(spark, sf_dir).where(F.col("target").isin("Yes", "No")).toPandas()
+    y = (pdf["target"] == "Yes").astype(float)
+    p = pdf["probability"]
+    assert got["n_eval"] == len(pdf)
+    assert got["brier"] == pytest.approx(float(((p - y) ** 2).mean()), rel=1e-9)
+    band = np.minimum(np.floor(p * 10), 9)
+    g = pd.DataFrame({"b": band, "p": p, "y": y}).groupby("b").agg(n=("y", "size"), mp=("p", "mean"), my=("y", "mean"))
+    share = y.mean()
+    assert got["reliability"] == pytest.approx(float((g.n * (g.mp - g.my) ** 2).sum() / len(y)), rel=1e-9)
+    assert got["resolution"] == pytest.approx(float((g.n * (g.my - share) ** 2).sum() / len(y)), rel=1e-9)
+    assert got["uncertainty"] == pytest.approx(share * (1 - share), rel=1e-9)
