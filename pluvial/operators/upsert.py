@@ -68,16 +68,21 @@ class LatestArrivalTable:
         changes = self.spark.read.schema(schema).parquet(self.changes_path)
         return changes.join(self.log().select("batch"), "batch", "left_semi")
 
-    def apply(self, feed: DataFrame, batch: Column) -> DataFrame:
+    def apply(self, feed: DataFrame, batch: Column, count_changes: bool = True) -> DataFrame:
         """Merge every not-yet-applied batch of ``feed``; return the per-batch report.
 
         ``batch`` names each row's batch (for example its arrival day).  Batch
-        names must sort in arrival order.
+        names must sort in arrival order.  Counting inserted and replaced keys
+        reads the keys of earlier batches; with ``count_changes`` false a batch
+        is only written and logged (counts null), at a cost proportional to
+        the batch alone.
         """
         rows = feed.withColumn("batch", batch.cast("string"))
         applied = self.log().select("batch")
         pending = rows.join(F.broadcast(applied), "batch", "left_anti")
         per_batch = latest_per_key(pending, [*self.keys, "batch"], self.order)
+        if not count_changes:
+            return self._write_uncounted(per_batch)
 
         prior = self._applied_changes()
         if prior is not None:
@@ -94,14 +99,30 @@ class LatestArrivalTable:
             F.count(F.lit(1)).alias("rows")).persist()
         try:
             report.count()
-            per_batch.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("batch").parquet(self.changes_path)
+            # Rebalance by batch: few files per batch, while adaptive execution
+            # splits a large batch over many tasks instead of one.
+            per_batch.hint("rebalance", "batch").write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.changes_path)
             report.select("batch", "inserted", "replaced", "rows").coalesce(1) \
                 .write.mode("append").json(self.log_path)
             return self.spark.createDataFrame(report.collect(), LOG_SCHEMA)
         finally:
             report.unpersist()
 
+    def _write_uncounted(self, per_batch: DataFrame) -> DataFrame:
+        staged = per_batch.persist()
+        try:
+            report = staged.groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).select(
+                "batch", F.lit(None).cast("long").alias("inserted"), F.lit(None).cast("long").alias("replaced"),
+                "rows").collect()
+            staged.hint("rebalance", "batch").write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.changes_path)
+            out = self.spark.createDataFrame(report, LOG_SCHEMA)
+            out.coalesce(1).write.mode("append").json(self.log_path)
+            return out
+        finally:
+            staged.unpersist()
+
     def current(self) -> DataFrame:
         """The current table: the latest arrival per key over all logged batches."""
         applied = self._applied_changes()

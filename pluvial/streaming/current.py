@@ -5,7 +5,9 @@ stream's batch id.  Structured Streaming replays a batch with the same id
 and the same rows after a failure, and the table skips batches already in its
 log or rewrites exactly that batch's partition, so a replay changes nothing.
 Latest arrival wins whatever the delay: an older version never replaces a
-newer one.
+newer one.  Each micro-batch costs work proportional to its own rows: it is
+reduced to one row per key, written and logged, and the current table is
+read by merging the logged batches.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ def maintain_current_table(stream: DataFrame, table_dir: str, checkpoint_dir: st
     table = LatestArrivalTable(stream.sparkSession, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, F.lit(batch_name(batch_id)))
+        table.apply(batch, F.lit(batch_name(batch_id)), count_changes=False)
 
     query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint_dir)
