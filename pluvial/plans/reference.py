@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pluvial import spec
 from pluvial.operators.scope import scope_or_all
+from pluvial.operators.vectors import array_to_columns, vector_as_array
 from pluvial.plans.cleaning import cleaned
 
 
@@ -25,7 +26,6 @@ def unseeded_reference_answer(spark: SparkSession, data_dir: str, city: str | No
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     rows = scope_or_all(cleaned(spark, data_dir), "Location", city)
     rows = rows.withColumn("RainTomorrowFilled", F.coalesce(F.col("RainTomorrow"), F.lit(spec.UNKNOWN)))
@@ -38,7 +38,9 @@ def unseeded_reference_answer(spark: SparkSession, data_dir: str, city: str | No
     scaler = StandardScaler(inputCol="features", outputCol="scaled_features", withMean=True, withStd=True)
     lr = LogisticRegression(maxIter=10, labelCol=f"{spec.TARGET}Index")
     model = Pipeline(stages=[indexer, assembler, scaler, lr]).fit(train)
-    first = model.transform(test).select(vector_to_array("probability")[1].alias("probability"),
-                                         "matched").limit(1)
+    scored = vector_as_array(model.transform(test), "probability", "prob_array")
+    # The recipe names the first two probability positions "No" and "Si"; it reports "Si".
+    first = array_to_columns(scored, "prob_array", ["No", "Si"], keep=["matched"]).limit(1)
     scope = F.when(F.col("matched"), F.lit(city)).otherwise(F.lit("all"))
-    return first.select(F.lit(city).cast("string").alias("requested_city"), scope.alias("scope"), "probability")
+    return first.select(F.lit(city).cast("string").alias("requested_city"), scope.alias("scope"),
+                        F.col("Si").alias("probability"))

@@ -173,3 +173,12 @@ def test_brier_score_matches_pandas(spark, sf_dir):
     assert got["reliability"] == pytest.approx(float((g.n * (g.mp - g.my) ** 2).sum() / len(y)), rel=1e-9)
     assert got["resolution"] == pytest.approx(float((g.n * (g.my - share) ** 2).sum() / len(y)), rel=1e-9)
     assert got["uncertainty"] == pytest.approx(share * (1 - share), rel=1e-9)
+
+
+def test_vector_helpers(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from pluvial.operators.vectors import array_to_columns, vector_as_array
+    df = spark.createDataFrame([(Vectors.dense([0.25, 0.75]),), (Vectors.dense([0.9, 0.1]),)], ["v"])
+    out = array_to_columns(vector_as_array(df, "v", "a"), "a", ["No", "Si", "Extra"]).collect()
+    assert [(r["No"], r["Si"], r["Extra"]) for r in out] == [(0.25, 0.75, None), (0.9, 0.1, None)]
