@@ -9,7 +9,9 @@ Stored merge-on-read, in two parts under one root folder:
   counts.  A batch counts as applied only once its log row exists.
 
 Reading the current table takes, per key, the row with the latest arrival
-over the logged batches.  Because "latest arrival wins" is order-free and
+over the logged batches.  ``compact`` folds the logged batches into a
+snapshot (``snapshots/upto=<batch>``, logged in ``snapshot_log``), after
+which reads merge the snapshot with later batches only.  Because "latest arrival wins" is order-free and
 repeats are harmless, the result does not depend on batch boundaries, on a
 batch being applied twice, or on a stop between writing a batch and logging
 it: an unlogged batch is simply written again on restart.  All batches
@@ -58,15 +60,54 @@ class LatestArrivalTable:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    @property
+    def snapshot_log_path(self) -> str:
+        return f"{self.root}/snapshot_log"
+
+    def _snapshot(self) -> tuple[str | None, DataFrame | None]:
+        """The newest logged snapshot: the batch it covers up to, and its rows."""
+        try:
+            row = self.spark.read.schema("upto string").json(self.snapshot_log_path) \
+                .agg(F.max("upto").alias("upto")).first()
+        except AnalysisException:
+            return None, None
+        if row is None or row["upto"] is None:
+            return None, None
+        upto = row["upto"]
+        rows = self.spark.read.parquet(f"{self.root}/snapshots/upto={upto}")
+        return upto, rows.withColumn("batch", F.lit(upto))
+
     def _applied_changes(self) -> DataFrame | None:
+        upto, snapshot = self._snapshot()
         try:
             inferred = self.spark.read.parquet(self.changes_path).schema
         except AnalysisException:
-            return None
+            return snapshot
         # Keep batch names as text: partition discovery would read "000012" as 12.
         schema = StructType([StructField("batch", StringType()) if f.name == "batch" else f for f in inferred])
         changes = self.spark.read.schema(schema).parquet(self.changes_path)
-        return changes.join(self.log().select("batch"), "batch", "left_semi")
+        changes = changes.join(self.log().select("batch"), "batch", "left_semi")
+        if upto is None:
+            return changes
+        return snapshot.unionByName(changes.where(F.col("batch") > F.lit(upto)))
+
+    def compact(self) -> None:
+        """Fold every logged batch into a snapshot of the current table.
+
+        Later reads merge the snapshot with the batches logged after it only.
+        The snapshot counts once its log row exists; a stop before that leaves
+        an unlogged folder that the next compaction overwrites.
+        """
+        last = self.log().agg(F.max("batch").alias("b")).first()["b"]
+        if last is None:
+            return
+        upto, _ = self._snapshot()
+        if upto is not None and upto >= last:
+            return
+        latest_per_key(self._applied_changes().drop("batch"), self.keys, self.order) \
+            .write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={last}")
+        self.spark.createDataFrame([(last,)], "upto string").coalesce(1) \
+            .write.mode("append").json(self.snapshot_log_path)
 
     def apply(self, feed: DataFrame, batch: Column, count_changes: bool = True) -> DataFrame:
         """Merge every not-yet-applied batch of ``feed``; return the per-batch report.

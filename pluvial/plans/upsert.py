@@ -30,4 +30,5 @@ def observation_upsert_load(spark: SparkSession, data_dir: str, state_dir: str |
     table = LatestArrivalTable(spark, state_dir or run_dir(spark, "observation_upsert_load"))
     feed = observations(spark, data_dir)
     table.apply(feed, arrival_month())
+    table.compact()
     return table.current().select(*spec.OBSERVATION_COLUMNS)

@@ -25,6 +25,7 @@ def test_restart_and_replay_change_nothing(spark, sf_dir):
     feed = observations(spark, sf_dir)
     table = LatestArrivalTable(spark, root)
     first = table.apply(feed.where(F.col("received_at") < F.lit("2019-06-01").cast("timestamp_ntz")), arrival_month())
+    table.compact()
     second = table.apply(feed, arrival_month())
     third = table.apply(feed, arrival_month())
     assert third.count() == 0
