@@ -142,9 +142,18 @@ def _scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.score(model, rows.where(~F.col("in_training")))
 
 
+def _one_row_auc(spark: SparkSession, scored: DataFrame) -> DataFrame:
+    """AUC of the national scope as exactly one row, counts 0 when no labelled row was scored."""
+    base = spark.createDataFrame([(NATIONAL,)], "scope string")
+    auc = exact_auc(scored)
+    return base.join(auc, "scope", "left").select(
+        F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
+        F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"), "auc")
+
+
 def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact area under the ROC curve of the national model on labelled test rows."""
-    return exact_auc(_scored_test(spark, data_dir)).select("n_pos", "n_neg", "auc")
+    return _one_row_auc(spark, _scored_test(spark, data_dir))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +211,7 @@ def national_model_evaluation(spark: SparkSession, data_dir: str, model_dir: str
     if mismatches:
         raise RuntimeError(f"reloaded model scores {mismatches} rows differently")
     scored = logistic.score(reloaded, test)
-    auc = exact_auc(scored).select("n_pos", "n_neg", "auc")
+    auc = _one_row_auc(spark, scored)
     quality = scored.agg(F.count(F.lit(1)).alias("n_eval"),
                          F.sum(F.col("label").cast("long")).alias("n_yes"),
                          log_loss().alias("log_loss"))
