@@ -168,7 +168,11 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
     design = joined.select("scope", "label", *[z.alias(n) for z, n in zip(standardized(feats), z_cols)]) \
         .persist()
 
+    # Start from the intercept-only optimum: the log-odds of the scope's base rate.
     coef = {s: np.zeros(d + 1) for s in fit_scopes}
+    for s in fit_scopes:
+        n, n_yes = info[s][0], info[s][1]
+        coef[s][0] = float(np.log(n_yes / (n - n_yes)))
     iterations = {s: 0 for s in fit_scopes}
     try:
         state = {s: v[0] for s, v in _newton_sums(design, {s: [coef[s]] for s in fit_scopes}, d).items()}
