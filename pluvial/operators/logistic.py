@@ -128,18 +128,16 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
         for r in rows.select("scope").distinct().collect():
             maps[r["scope"]] = {}
 
-    scopes = sorted(maps)
-    prelim = _model_frame(spark, [
-        (s, [maps[s].get(c, {}) for c in categoricals], [len(maps[s].get(c, {})) for c in categoricals],
-         None, None, None, None, None, None) for s in scopes])
     feats = feature_columns(categoricals, numerics)
-    with_feats = _join_model(rows, prelim, "scope", len(scopes))
-    stats = with_feats.groupBy("scope").agg(
+    d = len(feats)
+    # Numeric statistics in one grouped pass; the category indexes' statistics
+    # follow exactly from the dictionary counts, so no join is needed here.
+    stats = rows.groupBy("scope").agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("n_yes"),
-        *[F.avg(f).alias(f"m{i}") for i, f in enumerate(feats)],
-        *[F.stddev_samp(f).alias(f"s{i}") for i, f in enumerate(feats)],
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(numerics)],
+        *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(numerics)],
     ).collect()
-    d = len(feats)
+    moments = _category_moments(dict_rows, categoricals)
     info = {}
     unfitted: dict[str, str] = {}
     for r in stats:
@@ -147,11 +145,13 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
         if n_yes == 0 or n_yes == n:
             unfitted[r["scope"]] = "training rows lack one of the classes"
             continue
-        if n <= len(feats) + 1:
-            unfitted[r["scope"]] = f"{n} training rows cannot determine {len(feats) + 1} coefficients"
+        if n <= d + 1:
+            unfitted[r["scope"]] = f"{n} training rows cannot determine {d + 1} coefficients"
             continue
-        means = [float(r[f"m{i}"]) for i in range(d)]
-        stds = [float(r[f"s{i}"]) if r[f"s{i}"] is not None else 0.0 for i in range(d)]
+        cat_means = [moments[(r["scope"], c)][0] for c in categoricals]
+        cat_stds = [moments[(r["scope"], c)][1] for c in categoricals]
+        means = cat_means + [float(r[f"m{i}"]) for i in range(len(numerics))]
+        stds = cat_stds + [float(r[f"s{i}"]) if r[f"s{i}"] is not None else 0.0 for i in range(len(numerics))]
         info[r["scope"]] = (n, n_yes, means, stds)
     if unfitted and require_all:
         raise ModelFitError("cannot fit a model: " + "; ".join(f"{s!r}: {m}" for s, m in unfitted.items()))
@@ -214,6 +214,28 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
                                unfitted=unfitted, categoricals=categoricals, numerics=numerics)
 
 
+def _category_moments(dict_rows: list, categoricals: Sequence[str]) -> dict:
+    """Mean and sample standard deviation of each category index, from the dictionary counts.
+
+    With counts n_v of index i_v: mean = S1 / N and variance =
+    (N * S2 - S1^2) / (N * (N - 1)), where S1 and S2 sum n_v i_v and n_v i_v^2;
+    the sums are exact integers.
+    """
+    sums: dict[tuple[str, str], list[int]] = {}
+    for r in dict_rows:
+        acc = sums.setdefault((r["scope"], r["column_name"]), [0, 0, 0])
+        n, i = int(r["n_train"]), int(r["category_index"])
+        acc[0] += n
+        acc[1] += n * i
+        acc[2] += n * i * i
+    out = {}
+    for key, (n, s1, s2) in sums.items():
+        mean = s1 / n
+        std = float(np.sqrt((n * s2 - s1 * s1) / (n * (n - 1)))) if n > 1 else 0.0
+        out[key] = (mean, std)
+    return out
+
+
 def _model_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
