@@ -21,7 +21,7 @@ from pluvial.operators.vectors import array_to_columns, vector_as_array
 from pluvial.plans.cleaning import cleaned
 
 
-def unseeded_reference_answer(spark: SparkSession, data_dir: str, city: str | None = "Canberra") -> DataFrame:
+def unseeded_recipe_answer(spark: SparkSession, data_dir: str, city: str | None = "Canberra") -> DataFrame:
     """One row: the requested city, its scope and the recipe's probability of the second label class."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
