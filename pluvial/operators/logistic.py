@@ -1,7 +1,8 @@
 """Unpenalised logistic regression for many scopes at once.
 
-The fit is damped Newton-Raphson.  Each iteration is one pass over the cached
-training design: every task turns its Arrow batches into numpy blocks and sums,
+The fit is damped Newton-Raphson on the log-likelihood with a vanishing
+ridge (``RIDGE``) on the standardised coefficients.  Each iteration is one
+pass over the cached training design: every task turns its Arrow batches into numpy blocks and sums,
 per scope and per trial step length, the log-likelihood, the gradient and the
 Hessian's upper triangle; Spark adds those partial sums up by scope
 (``Summarizer.sum``).  Partial sums are taken inside each task, so a scope
@@ -39,10 +40,14 @@ MAX_BROADCAST_SCOPES = 50_000
 # Relative log-likelihood gain below which a scope counts as converged.
 LL_TOL = 1e-12
 
-# Mean log-loss below which a scope's classes count as separated: the
-# likelihood then has no finite maximum and further steps only grow the
-# coefficients.
-SEPARATED_LOSS = 1e-6
+# Ridge on the standardised, non-intercept coefficients.  Where the likelihood
+# has a finite maximum it moves coefficients by about this much relative; where
+# a few rows separate the classes (no finite maximum) it makes the optimum
+# unique and finite, so the answer no longer depends on the optimiser's path.
+RIDGE = 1e-9
+
+# Deviation, relative to the mean, below which a feature counts as constant.
+CONSTANT_RTOL = 1e-12
 
 # Step lengths tried along each Newton direction, all in the same pass.
 STEP_LENGTHS = (1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125)
@@ -152,6 +157,9 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
         cat_stds = [moments[(r["scope"], c)][1] for c in categoricals]
         means = cat_means + [float(r[f"m{i}"]) for i in range(len(numerics))]
         stds = cat_stds + [float(r[f"s{i}"]) if r[f"s{i}"] is not None else 0.0 for i in range(len(numerics))]
+        # A column that is constant in the scope can show a rounding-level deviation;
+        # standardising it would turn rounding noise into a feature.
+        stds = [0.0 if sd <= CONSTANT_RTOL * max(1.0, abs(m)) else sd for m, sd in zip(means, stds)]
         info[r["scope"]] = (n, n_yes, means, stds)
     if unfitted and require_all:
         raise ModelFitError("cannot fit a model: " + "; ".join(f"{s!r}: {m}" for s, m in unfitted.items()))
@@ -174,8 +182,16 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
         n, n_yes = info[s][0], info[s][1]
         coef[s][0] = float(np.log(n_yes / (n - n_yes)))
     iterations = {s: 0 for s in fit_scopes}
+    penalty = np.full(d + 1, RIDGE)
+    penalty[0] = 0.0
+
+    def penalised(w: np.ndarray, result: tuple) -> tuple:
+        ll, g, h = result
+        return ll - 0.5 * float(np.sum(penalty * w * w)), g - penalty * w, h + np.diag(penalty)
+
     try:
-        state = {s: v[0] for s, v in _newton_sums(design, {s: [coef[s]] for s in fit_scopes}, d).items()}
+        first = _newton_sums(design, {s: [coef[s]] for s in fit_scopes}, d)
+        state = {s: penalised(coef[s], v[0]) for s, v in first.items()}
         active = set(fit_scopes)
         for _ in range(max_iter):
             if not active:
@@ -185,23 +201,22 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
                 _, g, h = state[s]
                 steps[s] = _newton_step(g, h)
                 candidates[s] = [coef[s] + t * steps[s] for t in STEP_LENGTHS]
-            results = _newton_sums(design, candidates, d)
+            raw = _newton_sums(design, candidates, d)
             for s in list(active):
                 iterations[s] += 1
                 ll_now = state[s][0]
-                best = max(range(len(STEP_LENGTHS)), key=lambda k: results[s][k][0])
-                if results[s][best][0] < ll_now:
+                results = [penalised(w, r) for w, r in zip(candidates[s], raw[s])]
+                best = max(range(len(STEP_LENGTHS)), key=lambda k: results[k][0])
+                if results[best][0] < ll_now:
                     active.discard(s)  # no step length improves: at the optimum
                     continue
                 coef[s] = candidates[s][best]
-                state[s] = results[s][best]
+                state[s] = results[best]
                 moved = STEP_LENGTHS[best] * np.max(np.abs(steps[s]))
                 gain = state[s][0] - ll_now
-                # Stop when the step or the likelihood gain is negligible; the second
-                # also ends scopes whose classes separate and have no finite optimum.
-                separated = state[s][0] > -SEPARATED_LOSS * info[s][0]
+                # Stop when the step or the objective's gain is negligible.
                 if moved < tol * max(1.0, float(np.max(np.abs(coef[s])))) \
-                        or gain < LL_TOL * max(1.0, abs(ll_now)) or separated:
+                        or gain < LL_TOL * max(1.0, abs(ll_now)):
                     active.discard(s)
     finally:
         design.unpersist()

@@ -46,17 +46,20 @@ def _design(pdf: pd.DataFrame, dicts: dict, means=None, stds=None):
 
 
 def _newton(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Plain numpy Newton fit of the same estimator: log-likelihood with the library's vanishing ridge."""
     x = np.column_stack([np.ones(len(y)), x])
     w = np.zeros(x.shape[1])
+    ridge = np.full(x.shape[1], logistic.RIDGE)
+    ridge[0] = 0.0
 
     def ll(w):
         eta = x @ w
-        return float(np.sum(y * eta - np.logaddexp(0, eta)))
+        return float(np.sum(y * eta - np.logaddexp(0, eta))) - 0.5 * float(np.sum(ridge * w * w))
 
     for _ in range(100):
         p = 1 / (1 + np.exp(-(x @ w)))
-        g = x.T @ (y - p)
-        h = (x * (p * (1 - p))[:, None]).T @ x
+        g = x.T @ (y - p) - ridge * w
+        h = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.lstsq(h, g, rcond=None)[0]
         t, base = 1.0, ll(w)
         while ll(w + t * step) < base and t > 1e-6:
