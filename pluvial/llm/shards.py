@@ -100,7 +100,7 @@ def write_shards(sequences: DataFrame, folder: str, key: int, capacity: int = CA
                         sink.close()
                     shard = s // shard_sequences
                     name = new_name(f"shard-{shard:08d}", ".bin")
-                    sink = fs.open_output_stream(f"{base}/{name}")
+                    sink = fs.open_output_stream(f"{base}/{name}", compression=None)
                     done.append([shard, name, shard * shard_sequences, 0])
                 ids = np.frombuffer(expand(ids), DTYPE)
                 sink.write(np.pad(ids, (0, capacity - len(ids)), constant_values=PAD).tobytes())
