@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pluvial.llm.batches import batches_of, rows_of
 from pluvial.sources.tables import read_table
 
 WINDOW = 256
@@ -162,24 +162,29 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
         for row in mean:
             yield network.languages[row.argmax()], min(1.0, float(row.max()))
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches) -> Iterator[tuple]:
         tables = network.tables() if network else None
-        for batch in batches:
-            out = [(UNDETERMINED, 0.0)] * len(batch)
-            chosen, size = [], 0
-            known = np.flatnonzero(batch["letters"]) if network else []
-            for n, i in enumerate(known, 1):
-                chosen.append((i, batch["text"].iat[i].encode("utf-8")))
-                size += len(chosen[-1][1])
-                if size > 1 << 20 or n == len(known):
-                    for (j, _), found in zip(chosen, score([t for _, t in chosen], tables), strict=True):
-                        out[j] = found
-                    chosen, size = [], 0
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [x for x, _ in out], "score": [s for _, s in out]})
+        held, size = [], 0
+
+        def results() -> Iterator[tuple]:
+            found = score([t for _, t in held if t], tables) if any(t for _, t in held) else iter(())
+            for doc, text in held:
+                yield (doc, *(next(found) if text else (UNDETERMINED, 0.0)))
+
+        for doc, text, letters in rows_of(batches):
+            held.append((doc, text.encode("utf-8") if letters and network else b""))
+            size += len(held[-1][1]) + 64
+            if size > 1 << 20:
+                yield from results()
+                held, size = [], 0
+        yield from results()
 
     text = F.coalesce("text", F.lit(""))
-    return (docs.select("doc_id", text.alias("text"), text.rlike(r"\p{L}").alias("letters"))
-            .mapInPandas(predict, "doc_id long, lang_pred string, score double"))
+    schema = [("doc_id", "int64"), ("lang_pred", "string"), ("score", "float64")]
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
+                        text.rlike(r"\p{L}").alias("letters"))
+            .mapInArrow(lambda batches: batches_of(predict(batches), schema),
+                        "doc_id long, lang_pred string, score double"))
 
 
 def held_out(doc_id: str) -> Column:

@@ -12,10 +12,10 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvial.llm.batches import batches_of, rows_of
 from pluvial.llm.vocabulary import default_path, encoder
 from pluvial.sources.tables import read_table
 
@@ -25,8 +25,7 @@ END_ID = 1
 #: A class may leave this share of a sequence empty before a document is cut to fit better.
 SLACK = 1 / 32
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-          "sequence_id long, offset long")
+PIECES = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 class HarmonicPacker:
@@ -88,19 +87,18 @@ class HarmonicPacker:
                     out = []
 
 
-def packed_sequences(batches: Iterator[pd.DataFrame], path: str, capacity: int) -> Iterator[tuple[int, list]]:
-    """Sequence ids and pieces of one task's documents (columns doc_id and text)."""
+def packed_sequences(batches, path: str, capacity: int) -> Iterator[tuple[int, list]]:
+    """Sequence ids and pieces of one task's documents, given as Arrow batches of doc_id and text."""
     from pyspark import TaskContext
 
     tokens, packer = encoder(path), HarmonicPacker(capacity)
     number = TaskContext.get().partitionId() << 33
 
     def sequences():
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = tokens.encode(text, allowed_special="all")
-                ids.append(END_ID)
-                yield from packer.add((doc,), np.array(ids, dtype="<u4"))
+        for doc, text in rows_of(batches):
+            ids = tokens.encode(text, allowed_special="all")
+            ids.append(END_ID)
+            yield from packer.add((doc,), np.array(ids, dtype="<u4"))
         yield from packer.close()
 
     for pieces in sequences():
@@ -116,19 +114,15 @@ def pack(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
     kept.  Only doc_id and text are read.
     """
     def pieces(batches):
-        rows = []
         for number, sequence in packed_sequences(batches, path, capacity):
             offset = 0
             for (doc,), start, ids, total in sequence:
-                rows.append((doc, start, len(ids), zlib.crc32(ids.tobytes()), total, number, offset))
+                yield doc, start, len(ids), zlib.crc32(ids.tobytes()), total, number, offset
                 offset += len(ids)
-            if len(rows) >= 10_000:
-                yield pd.DataFrame(rows, columns=names)
-                rows = []
-        yield pd.DataFrame(rows, columns=names)
 
-    names = [c.split()[0] for c in PIECES.split(", ")]
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(pieces, PIECES)
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+            .mapInArrow(lambda batches: batches_of(pieces(batches), [(n, "int64") for n in PIECES]),
+                        ", ".join(f"{n} long" for n in PIECES)))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

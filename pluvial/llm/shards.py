@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pluvial.llm.batches import batches_of, rows_of
 from pluvial.llm.files import new_name, open_folder
 from pluvial.llm.packing import CAPACITY, packed_sequences
 from pluvial.llm.vocabulary import default_path
@@ -57,18 +58,15 @@ def token_sequences(docs: DataFrame, path: str, capacity: int = CAPACITY) -> Dat
     def rows(batches):
         import zstandard
 
-        squeeze, out = zstandard.ZstdCompressor(level=3).compress, []
+        squeeze = zstandard.ZstdCompressor(level=3).compress
         for number, pieces in packed_sequences(batches, path, capacity):
             ids = np.concatenate([p[2] for p in pieces]).astype(DTYPE)
-            out.append((number >> 33, number & (1 << 33) - 1, len(ids), squeeze(ids.tobytes())))
-            if len(out) >= 2_000:
-                yield pd.DataFrame(out, columns=names)
-                out = []
-        yield pd.DataFrame(out, columns=names)
+            yield number >> 33, number & (1 << 33) - 1, len(ids), squeeze(ids.tobytes())
 
-    names = ["run", "number", "n_tokens", "ids"]
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(rows, "run long, number long, n_tokens long, ids binary"))
+    schema = [("run", "int64"), ("number", "int64"), ("n_tokens", "int64"), ("ids", "binary")]
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+            .mapInArrow(lambda batches: batches_of(rows(batches), schema, 500),
+                        "run long, number long, n_tokens long, ids binary"))
 
 
 def write_shards(sequences: DataFrame, folder: str, key: int, capacity: int = CAPACITY,
@@ -86,29 +84,28 @@ def write_shards(sequences: DataFrame, folder: str, key: int, capacity: int = CA
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), size, key))
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches) -> Iterator[tuple]:
         import zstandard
 
         expand = zstandard.ZstdDecompressor().decompress
         fs, base = open_folder(folder)
-        sink = shard = None
-        done = []
-        for batch in batches:
-            for s, ids in zip(batch["slot"], batch["ids"], strict=True):
-                if s // shard_sequences != shard:
-                    if sink:
-                        sink.close()
-                    shard = s // shard_sequences
-                    name = new_name(f"shard-{shard:08d}", ".bin")
-                    sink = fs.open_output_stream(f"{base}/{name}", compression=None)
-                    done.append([shard, name, shard * shard_sequences, 0])
-                ids = np.frombuffer(expand(ids), DTYPE)
-                sink.write(np.pad(ids, (0, capacity - len(ids)), constant_values=PAD).tobytes())
-                done[-1][3] += 1
+        sink = done = None
+        for s, ids in rows_of(batches):
+            if done is None or s // shard_sequences != done[0]:
+                if sink:
+                    sink.close()
+                    yield tuple(done)
+                shard = s // shard_sequences
+                done = [shard, new_name(f"shard-{shard:08d}", ".bin"), shard * shard_sequences, 0]
+                sink = fs.open_output_stream(f"{base}/{done[1]}", compression=None)
+            ids = np.frombuffer(expand(ids), DTYPE)
+            sink.write(np.pad(ids, (0, capacity - len(ids)), constant_values=PAD).tobytes())
+            done[3] += 1
         if sink:
             sink.close()
-        yield pd.DataFrame(done, columns=["shard", "file", "first_slot", "n_sequences"])
+            yield tuple(done)
 
+    manifest = [("shard", "int64"), ("file", "string"), ("first_slot", "int64"), ("n_sequences", "int64")]
     fs, base = open_folder(folder)
     fs.create_dir(base, recursive=True)
     placed = (sequences.join(F.broadcast(runs.select("run", first.alias("before"))), "run")
@@ -116,7 +113,8 @@ def write_shards(sequences: DataFrame, folder: str, key: int, capacity: int = CA
     shards = max(1, -(-size // shard_sequences))
     written = (placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences))
                .repartitionByRange(shards, "shard").sortWithinPartitions("slot").select("slot", "ids")
-               .mapInPandas(write, "shard long, file string, first_slot long, n_sequences long"))
+               .mapInArrow(lambda batches: batches_of(write(batches), manifest),
+                           "shard long, file string, first_slot long, n_sequences long"))
     return stage(written, "shard-manifest")
 
 
@@ -129,20 +127,19 @@ def read_sequences(manifest: DataFrame, folder: str, capacity: int = CAPACITY, s
 
     def read(batches):
         fs, base = open_folder(folder)
-        for batch in batches:
-            for shard, name, first, n in batch.itertuples(index=False):
-                out = []
-                with fs.open_input_file(f"{base}/{name}") as f:
-                    f.seek(max(0, start - first) * stride)
-                    for s in range(max(start, first), first + n):
-                        ids = np.frombuffer(f.read(stride), DTYPE)
-                        ids = ids[ids != PAD]
-                        out.append((s, shard, (s - first) * stride, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
-                yield pd.DataFrame(out, columns=["slot", "shard", "byte_offset", "n_tokens", "ids_crc32"])
-
+        for shard, name, first, n in rows_of(batches):
+            with fs.open_input_file(f"{base}/{name}") as f:
+                f.seek(max(0, start - first) * stride)
+                for s in range(max(start, first), first + n):
+                    ids = np.frombuffer(f.read(stride), DTYPE)
+                    ids = ids[ids != PAD]
+                    yield s, shard, (s - first) * stride, len(ids), zlib.crc32(ids.astype("<u4").tobytes())
+
+    names = ("slot", "shard", "byte_offset", "n_tokens", "ids_crc32")
     wanted = manifest.filter(F.col("first_slot") + F.col("n_sequences") > start)
     return (wanted.select("shard", "file", "first_slot", "n_sequences").repartition("shard")
-            .mapInPandas(read, "slot long, shard long, byte_offset long, n_tokens long, ids_crc32 long"))
+            .mapInArrow(lambda batches: batches_of(read(batches), [(n, "int64") for n in names]),
+                        ", ".join(f"{n} long" for n in names)))
 
 
 def training_order(spark: SparkSession, data_dir: str, key: int = 20_240_229) -> DataFrame:
