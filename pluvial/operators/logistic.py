@@ -150,9 +150,6 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
         if n_yes == 0 or n_yes == n:
             unfitted[r["scope"]] = "training rows lack one of the classes"
             continue
-        if n <= d + 1:
-            unfitted[r["scope"]] = f"{n} training rows cannot determine {d + 1} coefficients"
-            continue
         cat_means = [moments[(r["scope"], c)][0] for c in categoricals]
         cat_stds = [moments[(r["scope"], c)][1] for c in categoricals]
         means = cat_means + [float(r[f"m{i}"]) for i in range(len(numerics))]
@@ -331,8 +328,8 @@ def _newton_step(g: np.ndarray, h: np.ndarray) -> np.ndarray:
 
 
 def score(model: ScopedLogisticModel, df: DataFrame, by: str = "scope",
-          name: str = "probability") -> DataFrame:
-    """Add the Yes probability to every row of a fitted scope.
+          name: str = "probability", linear: str | None = None) -> DataFrame:
+    """Add the Yes probability, and the linear score where named, to every row of a fitted scope.
 
     The model row of the row's scope is joined (broadcast below a checked
     number of scopes), the features are encoded and standardised, and the
@@ -346,7 +343,8 @@ def score(model: ScopedLogisticModel, df: DataFrame, by: str = "scope",
     joined = df.join(small, F.col(by).cast("string") == F.col("_model_scope"), "inner")
     feats = feature_columns(model.categoricals, model.numerics)
     eta = linear_score(standardized(feats), F.col("coefficients"))
-    return joined.withColumn(name, sigmoid(eta)).drop(
+    added = {name: sigmoid(eta)} | ({linear: eta} if linear else {})
+    return joined.withColumns(added).drop(
         "_model_scope", "dictionaries", "dict_sizes", "means", "stds", "coefficients")
 
 

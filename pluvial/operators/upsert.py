@@ -9,15 +9,15 @@ Stored merge-on-read, in two parts under one root folder:
   counts.  A batch counts as applied only once its log row exists.
 
 Reading the current table takes, per key, the row with the latest arrival
-over the logged batches.  ``compact`` folds the logged batches into a
-snapshot (``snapshots/upto=<batch>``, logged in ``snapshot_log``), after
-which reads merge the snapshot with later batches only.  Because "latest arrival wins" is order-free and
-repeats are harmless, the result does not depend on batch boundaries, on a
-batch being applied twice, or on a stop between writing a batch and logging
-it: an unlogged batch is simply written again on restart.  All batches
-pending in one call are written by a single Spark job; the per-batch
-inserted/replaced counts come from a window over each key's versions, whose
-size is the number of versions of one station-day.
+over the logged batches.  ``compact`` folds them into a snapshot
+(``snapshots/number=<n>``) and logs which batches it holds, so later reads merge
+the snapshot with all other batches, whatever their names.
+
+``load`` compares a feed with the table by key and arrival time, not by batch
+name: every row that is newer than the table's is merged under a batch name of
+its own load, and the rest changes nothing.  The result is therefore the same
+wherever a load stops and restarts.  ``apply_once`` is for streams, whose engine
+replays a batch with the same name and rows.
 """
 
 from __future__ import annotations
@@ -64,109 +64,105 @@ class LatestArrivalTable:
     def snapshot_log_path(self) -> str:
         return f"{self.root}/snapshot_log"
 
-    def _snapshot(self) -> tuple[str | None, DataFrame | None]:
-        """The newest logged snapshot: the batch it covers up to, and its rows."""
+    def _snapshot(self) -> tuple[int, DataFrame | None]:
+        """The newest logged snapshot's number (0 without one) and the names of the batches it holds."""
         try:
-            row = self.spark.read.schema("upto string").json(self.snapshot_log_path) \
-                .agg(F.max("upto").alias("upto")).first()
+            held = self.spark.read.schema("number long, batch string").json(self.snapshot_log_path)
         except AnalysisException:
-            return None, None
-        if row is None or row["upto"] is None:
-            return None, None
-        upto = row["upto"]
-        rows = self.spark.read.parquet(f"{self.root}/snapshots/upto={upto}")
-        return upto, rows.withColumn("batch", F.lit(upto))
-
-    def _applied_changes(self) -> DataFrame | None:
-        upto, snapshot = self._snapshot()
+            return 0, None
+        newest = held.agg(F.max("number")).first()[0]
+        return (newest, held.where(F.col("number") == newest).select("batch")) if newest else (0, None)
+
+    def _changes(self) -> DataFrame | None:
+        """Logged batches that no snapshot holds yet."""
         try:
             inferred = self.spark.read.parquet(self.changes_path).schema
         except AnalysisException:
-            return snapshot
+            return None
         # Keep batch names as text: partition discovery would read "000012" as 12.
         schema = StructType([StructField("batch", StringType()) if f.name == "batch" else f for f in inferred])
-        changes = self.spark.read.schema(schema).parquet(self.changes_path)
-        changes = changes.join(self.log().select("batch"), "batch", "left_semi")
-        if upto is None:
-            return changes
-        return snapshot.unionByName(changes.where(F.col("batch") > F.lit(upto)))
+        wanted = self.log().select("batch")
+        _, held = self._snapshot()
+        if held is not None:
+            wanted = wanted.join(held, "batch", "left_anti")
+        return self.spark.read.schema(schema).parquet(self.changes_path).join(wanted, "batch", "left_semi")
+
+    def _applied(self) -> DataFrame | None:
+        """The newest snapshot's rows and those of the batches applied since."""
+        number, _ = self._snapshot()
+        changes = self._changes()
+        if not number:
+            return None if changes is None else changes.drop("batch")
+        snapshot = self.spark.read.parquet(f"{self.root}/snapshots/number={number}")
+        return snapshot if changes is None else snapshot.unionByName(changes.drop("batch"))
 
     def compact(self) -> None:
         """Fold every logged batch into a snapshot of the current table.
 
-        Later reads merge the snapshot with the batches logged after it only.
-        The snapshot counts once its log row exists; a stop before that leaves
+        The snapshot counts once its log rows exist; a stop before that leaves
         an unlogged folder that the next compaction overwrites.
         """
-        last = self.log().agg(F.max("batch").alias("b")).first()["b"]
-        if last is None:
-            return
-        upto, _ = self._snapshot()
-        if upto is not None and upto >= last:
+        number, held = self._snapshot()
+        batches = self.log().select("batch").distinct()
+        if (batches if held is None else batches.join(held, "batch", "left_anti")).isEmpty():
             return
-        latest_per_key(self._applied_changes().drop("batch"), self.keys, self.order) \
-            .write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={last}")
-        self.spark.createDataFrame([(last,)], "upto string").coalesce(1) \
+        number += 1
+        self.current().write.mode("overwrite").parquet(f"{self.root}/snapshots/number={number}")
+        batches.select(F.lit(number).cast("long").alias("number"), "batch").coalesce(1) \
             .write.mode("append").json(self.snapshot_log_path)
 
-    def apply(self, feed: DataFrame, batch: Column, count_changes: bool = True) -> DataFrame:
-        """Merge every not-yet-applied batch of ``feed``; return the per-batch report.
+    def load(self, feed: DataFrame, batch: Column) -> DataFrame:
+        """Merge every row of ``feed`` that is newer than the table's; return the per-batch report.
 
-        ``batch`` names each row's batch (for example its arrival day).  Batch
-        names must sort in arrival order.  Counting inserted and replaced keys
-        reads the keys of earlier batches; with ``count_changes`` false a batch
-        is only written and logged (counts null), at a cost proportional to
-        the batch alone.
+        ``batch`` splits the load, for example by arrival month; its values must
+        sort in arrival order.  Each gets the load's number appended, so no
+        logged batch is ever written again.
         """
-        rows = feed.withColumn("batch", batch.cast("string"))
-        applied = self.log().select("batch")
-        pending = rows.join(F.broadcast(applied), "batch", "left_anti")
-        per_batch = latest_per_key(pending, [*self.keys, "batch"], self.order)
-        if not count_changes:
-            return self._write_uncounted(per_batch)
-
-        prior = self._applied_changes()
+        loads = self.log().agg(F.max(F.substring_index("batch", "+", -1).try_cast("long"))).first()[0] or 0
+        name = F.concat(batch.cast("string"), F.lit(f"+{loads + 1}"))
+        versions = latest_per_key(feed.withColumn("batch", name), [*self.keys, "batch"], self.order)
+        prior = self._applied()
         if prior is not None:
             prior_keys = prior.groupBy(*self.keys).agg(F.max(self.order).alias("_prior"))
-            versions = per_batch.join(prior_keys, self.keys, "left")
+            versions = versions.join(prior_keys, self.keys, "left") \
+                .where(F.col("_prior").isNull() | (F.col(self.order) > F.col("_prior")))
         else:
-            versions = per_batch.withColumn("_prior", F.lit(None).cast(per_batch.schema[self.order].dataType))
-        w = Window.partitionBy(*self.keys).orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-        before = F.greatest(F.col("_prior"), F.max(self.order).over(w))
-        status = F.when(before.isNull(), "inserted").when(F.col(self.order) > before, "replaced")
-        report = versions.withColumn("_status", status).groupBy("batch").agg(
-            F.sum((F.col("_status") == "inserted").cast("long")).alias("inserted"),
-            F.sum((F.col("_status") == "replaced").cast("long")).alias("replaced"),
-            F.count(F.lit(1)).alias("rows")).persist()
+            versions = versions.withColumn("_prior", F.lit(None).cast(versions.schema[self.order].dataType))
+        w = Window.partitionBy(*self.keys).orderBy(self.order).rowsBetween(Window.unboundedPreceding, -1)
+        known = F.col("_prior").isNotNull() | (F.count(F.lit(1)).over(w) > 0)
+        return self._write(versions.withColumn("_replaces", known).drop("_prior"))
+
+    def apply_once(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Merge a named batch unless it is logged already, at a cost proportional to the batch alone.
+
+        Its inserted and replaced keys are not counted.
+        """
+        if not self.log().where(F.col("batch") == batch).isEmpty():
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        rows = latest_per_key(rows.withColumn("batch", F.lit(batch)), [*self.keys, "batch"], self.order)
+        return self._write(rows.withColumn("_replaces", F.lit(None).cast("boolean")))
+
+    def _write(self, rows: DataFrame) -> DataFrame:
+        """Write rows (with batch and _replaces) into their batches' partitions, then log the batches."""
+        rows = rows.persist()
         try:
-            report.count()
+            report = rows.groupBy("batch").agg(F.sum((~F.col("_replaces")).cast("long")).alias("inserted"),
+                                               F.sum(F.col("_replaces").cast("long")).alias("replaced"),
+                                               F.count(F.lit(1)).alias("rows")).collect()
             # Rebalance by batch: few files per batch, while adaptive execution
             # splits a large batch over many tasks instead of one.
-            per_batch.hint("rebalance", "batch").write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.changes_path)
-            report.select("batch", "inserted", "replaced", "rows").coalesce(1) \
-                .write.mode("append").json(self.log_path)
-            return self.spark.createDataFrame(report.collect(), LOG_SCHEMA)
-        finally:
-            report.unpersist()
-
-    def _write_uncounted(self, per_batch: DataFrame) -> DataFrame:
-        staged = per_batch.persist()
-        try:
-            report = staged.groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).select(
-                "batch", F.lit(None).cast("long").alias("inserted"), F.lit(None).cast("long").alias("replaced"),
-                "rows").collect()
-            staged.hint("rebalance", "batch").write.mode("overwrite") \
+            rows.drop("_replaces").hint("rebalance", "batch").write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.changes_path)
             out = self.spark.createDataFrame(report, LOG_SCHEMA)
-            out.coalesce(1).write.mode("append").json(self.log_path)
+            if report:
+                out.coalesce(1).write.mode("append").json(self.log_path)
             return out
         finally:
-            staged.unpersist()
+            rows.unpersist()
 
     def current(self) -> DataFrame:
         """The current table: the latest arrival per key over all logged batches."""
-        applied = self._applied_changes()
+        applied = self._applied()
         if applied is None:
             raise ValueError(f"no batch has been applied under {self.root}")
-        return latest_per_key(applied.drop("batch"), self.keys, self.order)
+        return latest_per_key(applied, self.keys, self.order)

@@ -204,13 +204,11 @@ def national_model_evaluation(spark: SparkSession, data_dir: str, model_dir: str
     saved = write_table(model.table, path)
     reloaded = logistic.ScopedLogisticModel(table=saved, dictionaries=model.dictionaries)
     test = rows.where(~F.col("in_training") & F.col("label").isNotNull())
-    fresh = logistic.score(model, test).select(*KEY, F.col("probability").alias("p_mem"))
-    again = logistic.score(reloaded, test).select(*KEY, F.col("probability").alias("p_disk"))
-    mismatches = fresh.join(again, KEY, "full").where(
-        ~F.col("p_mem").eqNullSafe(F.col("p_disk"))).count()
+    both_scores = logistic.score(reloaded, logistic.score(model, test, name="in_memory"), linear="linear")
+    scored = stage(both_scores.select("scope", "label", "in_memory", "probability", "linear"), "evaluation")
+    mismatches = scored.where(~F.col("in_memory").eqNullSafe(F.col("probability"))).count()
     if mismatches:
         raise RuntimeError(f"reloaded model scores {mismatches} rows differently")
-    scored = logistic.score(reloaded, test)
     auc = _one_row_auc(spark, scored)
     quality = scored.agg(F.count(F.lit(1)).alias("n_eval"),
                          F.sum(F.col("label").cast("long")).alias("n_yes"),

@@ -24,11 +24,11 @@ def arrival_month(col: str = "received_at"):
 def observation_upsert_load(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply the feed in arrival-month batches to a persistent current table and return that table.
 
-    Calling it again with the same ``state_dir`` resumes: batches already in
-    the log are skipped, so nothing is applied twice.
+    Calling it again with the same ``state_dir`` merges only what is newer than
+    the table, wherever an earlier load ended.
     """
     table = LatestArrivalTable(spark, state_dir or run_dir(spark, "observation_upsert_load"))
     feed = observations(spark, data_dir)
-    table.apply(feed, arrival_month())
+    table.load(feed, arrival_month())
     table.compact()
     return table.current().select(*spec.OBSERVATION_COLUMNS)

@@ -1,7 +1,7 @@
 """Keep the current observation table up to date from the streamed feed.
 
 Each micro-batch is merged into a :class:`LatestArrivalTable` under the
-stream's batch id.  Structured Streaming replays a batch with the same id
+stream's own id and batch id, so a stream begun anew on an existing table adds to it.  Structured Streaming replays a batch with the same id
 and the same rows after a failure, and the table skips batches already in its
 log or rewrites exactly that batch's partition, so a replay changes nothing.
 Latest arrival wins whatever the delay: an older version never replaces a
@@ -13,16 +13,15 @@ later batches only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pluvial.operators.upsert import LatestArrivalTable
 from pluvial.streaming.feeds import run_to_end
 
 
-def batch_name(batch_id: int) -> str:
-    """Zero-padded stream batch id, so batch names sort in stream order."""
-    return f"{batch_id:012d}"
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that a stream keeps in its checkpoint for as long as that exists."""
+    return spark.read.json(f"{checkpoint_dir}/metadata").first()["id"]
 
 
 def maintain_current_table(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> LatestArrivalTable:
@@ -30,7 +29,7 @@ def maintain_current_table(stream: DataFrame, table_dir: str, checkpoint_dir: st
     table = LatestArrivalTable(stream.sparkSession, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, F.lit(batch_name(batch_id)), count_changes=False)
+        table.apply_once(batch, f"{stream_id(table.spark, checkpoint_dir)}-{batch_id:012d}")
 
     query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint_dir)

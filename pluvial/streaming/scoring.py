@@ -3,9 +3,10 @@
 The model and the fill means are fixed before the stream starts and held as
 small in-memory tables, so each micro-batch joins them (broadcast) without
 reading or fitting anything.  Exact repeats are dropped by a streaming
-deduplication on the row key whose state is bounded by a watermark on the
-arrival time; scores land in one partition per micro-batch, rewritten whole
-on replay, so the sink never holds a row twice.
+deduplication on the row key.  Files may land in any order and repeat at any
+time, so its state keeps every key (clusters should keep it in the RocksDB state
+store); scores land in one partition per micro-batch, rewritten whole on replay,
+so the sink never holds a row twice.
 """
 
 from __future__ import annotations
@@ -27,15 +28,12 @@ def frozen(df: DataFrame) -> DataFrame:
 
 
 def score_stream(stream: DataFrame, model: logistic.ScopedLogisticModel, means: DataFrame,
-                 sink_dir: str, checkpoint_dir: str, scope: str, repeat_window: str = "30 days") -> None:
+                 sink_dir: str, checkpoint_dir: str, scope: str) -> None:
     """Clean and score every distinct arriving row with the fixed model; run to the end of input."""
     model = logistic.ScopedLogisticModel(table=frozen(model.table), dictionaries=model.dictionaries,
                                          categoricals=model.categoricals, numerics=model.numerics)
     means = frozen(means)
-    # Watermarks need a TIMESTAMP column; the arrival time is a wall-clock one.
-    distinct = stream.withColumn("_arrival", F.col("received_at").cast("timestamp")) \
-        .withWatermark("_arrival", repeat_window).dropDuplicatesWithinWatermark(KEY).drop("_arrival")
-    cleaned = fill_categories(fill_with_means(parse_numbers(distinct), spec.NUMERIC_FEATURES, means))
+    cleaned = fill_categories(fill_with_means(parse_numbers(stream.dropDuplicates(KEY)), spec.NUMERIC_FEATURES, means))
     scored = logistic.score(model, cleaned.withColumn("scope", F.lit(scope))).select(*KEY, "probability")
 
     def write(batch: DataFrame, batch_id: int) -> None:

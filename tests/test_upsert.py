@@ -20,25 +20,29 @@ def test_load_gives_latest_per_key(spark, duck, sf_dir):
     assert_same_rows(df, duck, _current_sql("* EXCLUDE (_rn)"), key=KEY)
 
 
-def test_restart_and_replay_change_nothing(spark, sf_dir):
-    root = tempfile.mkdtemp(prefix="upsert-")
+def test_restart_inside_a_month_loses_nothing(spark, sf_dir):
     feed = observations(spark, sf_dir)
-    table = LatestArrivalTable(spark, root)
-    first = table.apply(feed.where(F.col("received_at") < F.lit("2019-06-01").cast("timestamp_ntz")), arrival_month())
+    table = LatestArrivalTable(spark, tempfile.mkdtemp(prefix="upsert-"))
+    table.load(feed.where(F.col("received_at") < F.lit("2022-03-15").cast("timestamp_ntz")), arrival_month())
+    table.compact()
+    table.load(feed, arrival_month())
+    assert table.load(feed, arrival_month()).count() == 0
     table.compact()
-    second = table.apply(feed, arrival_month())
-    third = table.apply(feed, arrival_month())
-    assert third.count() == 0
-    done = {r["batch"] for r in first.collect()}
-    assert done.isdisjoint({r["batch"] for r in second.collect()})
     keys = feed.select(*KEY).distinct().count()
-    log = table.log().agg(F.sum("inserted"), F.sum("replaced")).first()
-    assert log[0] == keys
-    # Versions of a key inside one batch merge into one change; each later batch replaces.
-    resent = feed.withColumn("b", arrival_month()).groupBy(*KEY).agg(F.countDistinct("b").alias("n")) \
-        .agg(F.sum(F.col("n") - 1)).first()[0]
-    assert log[1] == resent
+    assert table.log().agg(F.sum("inserted")).first()[0] == keys
     fresh = LatestArrivalTable(spark, tempfile.mkdtemp(prefix="upsert-"))
-    fresh.apply(feed, arrival_month())
+    fresh.load(feed, arrival_month())
     a, b = table.current(), fresh.current()
     assert a.count() == keys and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_named_batches_apply_once_and_survive_compaction(spark):
+    def rows(*values):
+        return spark.createDataFrame([(1, k, at) for k, at in values], "station_id long, Date int, received_at int")
+
+    table = LatestArrivalTable(spark, tempfile.mkdtemp(prefix="upsert-"))
+    table.apply_once(rows((1, 5), (2, 5)), "b-1")
+    table.compact()
+    table.apply_once(rows((1, 7), (3, 1)), "a-1")  # sorts before the compacted batch
+    assert table.apply_once(rows((1, 9)), "a-1").count() == 0
+    assert sorted((r.Date, r.received_at) for r in table.current().collect()) == [(1, 7), (2, 5), (3, 1)]
