@@ -22,6 +22,8 @@ WINDOW = 256
 WIDTHS, FILTERS, DEPTH = (2, 3, 4), 16, 8
 #: Labelled documents taken per language, and windows of each; the rest are not needed to fit so small a network.
 SAMPLE_DOCS, SAMPLE_WINDOWS = 800, 4
+#: Languages learned, the most frequent first.
+LANGUAGES = 1000
 STEPS, BATCH, RATE = 800, 64, 0.004
 UNDETERMINED = "und"
 
@@ -123,15 +125,19 @@ def train(labelled: DataFrame) -> ByteNetwork | None:
     The sample takes the documents of smallest hash in each language and windows
     spread evenly over each whole text.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = labelled.filter(F.col("lang").isNotNull())
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    # Few more documents than are wanted leave their task, however many a language has.
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    usable = (known.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").withColumn("drawn", drawn)
+              .filter((F.col("drawn") * F.col("count") < 4 * SAMPLE_DOCS) & F.col("text").rlike(r"\p{L}")))
+    order = Window.partitionBy("lang").orderBy("drawn", "doc_id")
     step = F.greatest(F.length("text") - WINDOW, F.lit(0)) / (SAMPLE_WINDOWS - 1)
     starts = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_WINDOWS - 1)),
                                           lambda i: F.floor(step * i).cast("int") + 1))
-    sample = (usable.select("doc_id", "lang", "text").withColumn("nth", F.row_number().over(order))
-              .filter(F.col("nth") <= SAMPLE_DOCS)
-              .select("lang", F.transform(starts, lambda s: F.substring("text", s, F.lit(WINDOW))).alias("parts"))
-              .toPandas())
+    parts = F.transform(starts, lambda s: F.substring("text", s, F.lit(WINDOW)))
+    sample = (usable.select("doc_id", "lang", "drawn", parts.alias("parts")).withColumn("nth", F.row_number().over(order))
+              .filter(F.col("nth") <= SAMPLE_DOCS).select("lang", "parts").toPandas())
     if sample.empty:
         return None
     languages = sorted(sample["lang"].unique())
