@@ -166,6 +166,17 @@ def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_bands(_scored_test(spark, data_dir))
 
 
+def rain_probability_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean held-out probability against the observed share of rain, per place and calendar month.
+
+    A lasting gap between the two shows where and when the model is biased.
+    """
+    scored = _scored_test(spark, data_dir).where(F.col("label").isNotNull())
+    return scored.groupBy("Location", F.month("Date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("yes_share"))
+
+
 def holdout_brier_score(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
     """Mean squared error of held-out probabilities, split into reliability, resolution and uncertainty.
 

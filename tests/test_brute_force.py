@@ -141,3 +141,13 @@ def test_csv_type_inference(spark, sf_dir):
             columns[i].append(f)
     got = {r["position"]: r["inferred_type"] for r in I.csv_schema_inference(spark, sf_dir).collect()}
     assert got == {i + 1: _python_type(v) for i, v in enumerate(columns)}
+
+
+def test_rain_probability_by_month(spark, sf_dir, scores_pdf):
+    """Each month's rows and averages follow from the held-out scores."""
+    got = M.rain_probability_by_month(spark, sf_dir).toPandas()
+    known = scores_pdf[scores_pdf["target"].isin(["Yes", "No"])]
+    assert got["n_rows"].sum() == len(known)
+    want = (known["target"] == "Yes").sum()
+    assert (got["yes_share"] * got["n_rows"]).sum() == pytest.approx(want)
+    assert (got["mean_probability"] * got["n_rows"]).sum() == pytest.approx(known["probability"].sum())
