@@ -18,9 +18,6 @@ from pluvial.llm.vocabulary import default_path
 from pluvial.session import run_dir
 from pluvial.sources.tables import read_table, stage, write_table
 
-#: A text in a language that the network knows scores far above this; an even guess among four scores 0.25.
-LEAST_LANGUAGE_SCORE = 0.4
-
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose doc_id is not in ``dropped``.
@@ -32,9 +29,11 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and those that fit no language of the labelled documents."""
-    found = identify(docs, train(docs))
-    return without(docs, found.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)))
+    """Drop texts whose language cannot be told: null ones and those without letters.
+
+    A weak score alone drops nothing, as short or mixed texts in a known language have one too.
+    """
+    return without(docs, identify(docs, train(docs)).filter(F.col("lang_pred") == UNDETERMINED))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
