@@ -54,14 +54,11 @@ def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Packed sequences: run, number within the run, n_tokens, compressed ids."""
+    """Packed sequences: run, number within the run, n_tokens, ids as two-byte numbers."""
     def rows(batches):
-        import zstandard
-
-        squeeze = zstandard.ZstdCompressor(level=3).compress
         for number, pieces in packed_sequences(batches, path, capacity):
             ids = np.concatenate([p[2] for p in pieces]).astype(DTYPE)
-            yield number >> 33, number & (1 << 33) - 1, len(ids), squeeze(ids.tobytes())
+            yield number >> 33, number & (1 << 33) - 1, len(ids), ids.tobytes()
 
     schema = [("run", "int64"), ("number", "int64"), ("n_tokens", "int64"), ("ids", "binary")]
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -80,9 +77,14 @@ def write_shards(sequences: DataFrame, folder: str, key: int, capacity: int = CA
     first = F.coalesce(F.sum("count").over(Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     size = sequences.count()
 
-    @F.pandas_udf("long")
-    def slot(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permuted(numbers.to_numpy(), size, key))
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Slot and shard of each sequence, its ids compressed for the way to the shard's writer."""
+        import zstandard
+
+        squeeze = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            slots = permuted(batch["place"].to_numpy(), size, key)
+            yield pd.DataFrame({"slot": slots, "shard": slots // shard_sequences, "ids": batch["ids"].map(squeeze)})
 
     def write(batches) -> Iterator[tuple]:
         import zstandard
@@ -109,10 +111,10 @@ def write_shards(sequences: DataFrame, folder: str, key: int, capacity: int = CA
     fs, base = open_folder(folder)
     fs.create_dir(base, recursive=True)
     placed = (sequences.join(F.broadcast(runs.select("run", first.alias("before"))), "run")
-              .select(slot(F.col("before") + F.col("number")).alias("slot"), "ids"))
+              .select((F.col("before") + F.col("number")).alias("place"), "ids")
+              .mapInPandas(place, "slot long, shard long, ids binary"))
     shards = max(1, -(-size // shard_sequences))
-    written = (placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences))
-               .repartitionByRange(shards, "shard").sortWithinPartitions("slot").select("slot", "ids")
+    written = (placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot").select("slot", "ids")
                .mapInArrow(lambda batches: batches_of(write(batches), manifest),
                            "shard long, file string, first_slot long, n_sequences long"))
     return stage(written, "shard-manifest")
@@ -144,6 +146,9 @@ def read_sequences(manifest: DataFrame, folder: str, capacity: int = CAPACITY, s
 
 def training_order(spark: SparkSession, data_dir: str, key: int = 20_240_229) -> DataFrame:
     """All documents as training shards of 2048-token sequences, read back slot by slot."""
-    sequences = stage(token_sequences(read_table(spark, data_dir, "documents"), default_path()), "sequences")
-    folder = run_dir(spark, "training-shards")
+    packed, folder = run_dir(spark, "sequences"), run_dir(spark, "training-shards")
+    # Pages of many sequences compress better than each sequence alone.
+    (token_sequences(read_table(spark, data_dir, "documents"), default_path())
+     .write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "9").parquet(packed))
+    sequences = spark.read.parquet(packed)
     return read_sequences(write_shards(sequences, folder, key), folder)
