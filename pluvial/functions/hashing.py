@@ -24,10 +24,7 @@ def epoch_micros(df: DataFrame, column: str) -> Column:
 
 
 def row_hash(df: DataFrame, seed: int = spec.SPLIT_SEED) -> Column:
-    """Unsigned 32-bit hash of '<seed>|station_id|Date|received_at micros'.
-
-    The first eight hex digits of the MD5 digest, read as an integer.
-    """
+    """Unsigned 32-bit hash of '<seed>|station_id|Date|received_at micros'."""
     s = F.concat_ws(
         "|",
         F.lit(str(seed)),
@@ -35,7 +32,12 @@ def row_hash(df: DataFrame, seed: int = spec.SPLIT_SEED) -> Column:
         F.date_format(F.col("Date"), "yyyy-MM-dd"),
         epoch_micros(df, "received_at").cast("string"),
     )
-    return F.conv(F.substring(F.md5(s), 1, 8), 16, 10).cast("bigint")
+    return text_hash(s)
+
+
+def text_hash(text: Column) -> Column:
+    """Unsigned 32-bit hash of a text: the first eight hex digits of its MD5 digest."""
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
 def in_training(h: Column,

@@ -74,7 +74,7 @@ class ScopedLogisticModel:
     """Fitted models, one row per scope, plus the long-form dictionaries."""
 
     table: DataFrame
-    dictionaries: DataFrame
+    dictionaries: DataFrame | None
     unfitted: dict[str, str] = field(default_factory=dict)
     categoricals: tuple[str, ...] = spec.CATEGORICALS
     numerics: tuple[str, ...] = spec.NUMERIC_FEATURES

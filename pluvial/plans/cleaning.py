@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvial import spec
 from pluvial.operators.clean import (CLEAN_COLUMNS, add_target, clean_observations,
-                                     column_means, drop_exact_duplicates, fill_categories,
+                                     column_means, distinct_rows, drop_exact_duplicates, fill_categories,
                                      fill_with_means, parse_numbers)
 from pluvial.operators.split import assign_split
 from pluvial.session import run_dir
@@ -32,10 +32,13 @@ def national_scope(clean: DataFrame) -> DataFrame:
     ``label`` is 1.0 for exactly Yes, 0.0 for exactly No and null otherwise;
     rows with a null label are scored but never fitted or evaluated.
     """
-    labelled = clean.where(F.col("Location").isNotNull()).withColumn(
-        "label", F.when(F.col("target") == spec.POSITIVE, 1.0)
-                  .when(F.col("target") == spec.NEGATIVE, 0.0))
-    return assign_split(labelled)
+    return assign_split(with_label(clean.where(F.col("Location").isNotNull())))
+
+
+def with_label(clean: DataFrame) -> DataFrame:
+    """Add ``label``: 1.0 for exactly Yes, 0.0 for exactly No, else null."""
+    return clean.withColumn("label", F.when(F.col("target") == spec.POSITIVE, 1.0)
+                                      .when(F.col("target") == spec.NEGATIVE, 0.0))
 
 
 def cast_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,27 +54,25 @@ def exact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_column_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """National mean of each parsed reading and PXW over the deduplicated feed."""
-    dedup = parse_numbers(drop_exact_duplicates(observations(spark, data_dir)))
+    dedup = parse_numbers(distinct_rows(observations(spark, data_dir), spec.NUMERIC_FEATURES))
     return column_means(dedup, spec.NUMERIC_FEATURES)
 
 
 def impute_numeric_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed readings and PXW with every null replaced by its national mean."""
-    dedup = parse_numbers(drop_exact_duplicates(observations(spark, data_dir)))
+    dedup = parse_numbers(distinct_rows(observations(spark, data_dir), spec.NUMERIC_FEATURES))
     filled = fill_with_means(dedup, spec.NUMERIC_FEATURES)
     return filled.select(*KEY, *spec.NUMERIC_FEATURES)
 
 
 def fill_categorical_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind directions and RainToday with null named ``unknown``, other text as sent."""
-    dedup = drop_exact_duplicates(observations(spark, data_dir))
-    return fill_categories(dedup.select(*KEY, *spec.CATEGORICALS), spec.CATEGORICALS)
+    return fill_categories(distinct_rows(observations(spark, data_dir), spec.CATEGORICALS), spec.CATEGORICALS)
 
 
 def derive_target_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label column ``target``: RainTomorrow with null named ``unknown``."""
-    dedup = drop_exact_duplicates(observations(spark, data_dir))
-    return add_target(dedup.select(*KEY, "RainTomorrow"))
+    return add_target(distinct_rows(observations(spark, data_dir), ["RainTomorrow"]))
 
 
 def clean_observation_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,18 +8,21 @@ All model jobs share :func:`prepare`, which stages the cleaned rows once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvial import spec
 from pluvial.functions.hashing import row_hash
 from pluvial.operators import logistic
+from pluvial.operators.clean import add_target, distinct_rows
 from pluvial.operators.evaluate import calibration_bands, confusion, exact_auc, log_loss
 from pluvial.operators import features
 from pluvial.operators.split import first_by_key
 from pluvial.plans.cleaning import cleaned, national_scope
 from pluvial.session import run_dir
-from pluvial.sources.tables import stage, write_table
+from pluvial.sources.tables import observations, stage, write_table
 
 KEY = list(spec.ROW_KEY)
 NATIONAL = "all"
@@ -45,7 +48,7 @@ def fit_national(rows: DataFrame) -> logistic.ScopedLogisticModel:
 
 
 def scope_answers(rows: DataFrame, model: logistic.ScopedLogisticModel,
-                  extra: tuple[str, ...] = ()) -> DataFrame:
+                  extra: tuple[str, ...] = (), key: Sequence[str] = KEY) -> DataFrame:
     """Per scope: n_train, n_test, first test row's probability, mean test probability.
 
     ``rows`` carries ``scope``, ``in_training`` and ``label``.  Scopes the
@@ -56,7 +59,7 @@ def scope_answers(rows: DataFrame, model: logistic.ScopedLogisticModel,
         F.sum((~F.col("in_training")).cast("long")).alias("n_test"))
     scored = logistic.score(model, rows.where(~F.col("in_training")), by="scope")
     probs = scored.groupBy("scope").agg(
-        F.min_by("probability", F.struct(*[F.col(k) for k in KEY])).alias("probability"),
+        F.min_by("probability", F.struct(*[F.col(k) for k in key])).alias("probability"),
         F.avg("probability").alias("mean_probability"))
     return counts.join(probs, "scope", "left")
 
@@ -320,13 +323,17 @@ def leaky_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_test_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national test row with the smallest key, whose probability answers the question."""
-    rows = national_scope(cleaned(spark, data_dir)).where(~F.col("in_training"))
-    return first_by_key(rows, [*KEY, "Location", "target"])
+    return first_by_key(_split_targets(spark, data_dir).where(~F.col("in_training")), [*KEY, "Location", "target"])
+
+
+def _split_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, place, target and training flag of the national rows, without cleaning their readings."""
+    return national_scope(add_target(distinct_rows(observations(spark, data_dir), ["Location", "RainTomorrow"])))
 
 
 def scope_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place: cleaned rows, training and test rows, and labelled counts of each."""
-    rows = national_scope(cleaned(spark, data_dir))
+    rows = _split_targets(spark, data_dir)
 
     def n(cond):
         return F.sum(cond.cast("long"))

@@ -40,7 +40,7 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: rows, null cells, NA tokens, unparseable text and the missing share."""
-    dedup = drop_exact_duplicates(observations(spark, data_dir))
+    dedup = distinct_rows(observations(spark, data_dir), PROFILED)
     text_cols = {f.name for f in dedup.schema.fields if f.dataType.simpleString() == "string"}
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in PROFILED:
@@ -93,9 +93,13 @@ def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A column differs when its non-null values are not all equal, or when some
     versions are null and some are not.  Min, max and counts are constant-size
-    aggregates, so a day with many versions needs no list in memory.
+    aggregates, so a day with many versions needs no list in memory.  Only days
+    whose keys show several versions are read in full.
     """
-    dedup = drop_exact_duplicates(observations(spark, data_dir))
+    raw = observations(spark, data_dir)
+    resent = raw.groupBy("station_id", "Date").agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")) \
+        .where("a < b").select("station_id", "Date")
+    dedup = drop_exact_duplicates(raw.join(resent, ["station_id", "Date"], "left_semi"))
     compared = [c for c in dedup.columns if c not in ("received_at", "source_file", "station_id", "Date")]
     aggs = [F.count(F.lit(1)).alias("n_versions"), F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at")]
