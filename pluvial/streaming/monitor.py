@@ -1,74 +1,37 @@
 """Arrival monitor: per arrival day, volume, late rows and re-sends of days already received.
 
 Whether a row re-sends a day depends on every earlier arrival of the same
-(station_id, Date), however long ago, so the seen arrival times of each
-station-day are kept as streaming state (``applyInPandasWithState``) in the
-query's checkpoint and survive restarts.  State per key is the handful of
-arrival times of one station-day.  Each distinct row leaves the stateful step
-as one flag row; the flags land in a table with one partition per micro-batch
-(rewritten whole on replay) and the daily figures are an aggregate over it.
+(station_id, Date), however long ago.  The stream therefore keeps the key of each
+row in a table, one partition per micro-batch (rewritten whole on replay), and the
+daily figures are an aggregate over these three narrow columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pluvial import spec
 from pluvial.functions.hashing import epoch_micros
 from pluvial.streaming.feeds import run_to_end
 
-FLAGS_SCHEMA = "arrival_date date, late boolean, resend boolean"
-STATE_SCHEMA = "seen array<long>"
-
 
-def _flag_arrivals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flag each new distinct arrival of one station-day; exact repeats are skipped."""
-    seen = list(state.get[0]) if state.exists else []
-    known = set(seen)
-    rows = pd.concat(list(batches)).drop_duplicates("ts").sort_values("ts")
-    out_date, out_late, out_resend = [], [], []
-    for ts, arrival, late in zip(rows["ts"], rows["arrival_date"], rows["late"]):
-        ts = int(ts)
-        if ts in known:
-            continue
-        out_date.append(arrival)
-        out_late.append(bool(late))
-        out_resend.append(bool(seen) and min(seen) < ts)
-        seen.append(ts)
-        known.add(ts)
-    state.update((seen,))
-    if out_date:
-        yield pd.DataFrame({"arrival_date": out_date, "late": out_late, "resend": out_resend})
+def monitor_arrivals(stream: DataFrame, seen_dir: str, checkpoint_dir: str) -> None:
+    """Run the monitor over the stream to its end, adding the arrived keys to ``seen_dir``."""
+    def write(batch: DataFrame, number: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(f"{seen_dir}/batch={number}")
 
+    run_to_end(stream.select(*spec.ROW_KEY).writeStream.foreachBatch(write)
+               .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
-def monitor_arrivals(stream: DataFrame, flags_dir: str, checkpoint_dir: str) -> None:
-    """Run the monitor over the stream to its end, writing one flag row per distinct arrival."""
-    day_start = F.unix_date("Date").cast("long") * F.lit(86_400_000_000)
-    ts = epoch_micros(stream, "received_at")
-    rows = stream.select(
-        "station_id", "Date", ts.alias("ts"), F.to_date("received_at").alias("arrival_date"),
-        ((ts - day_start) > F.lit(spec.LATE_AFTER_HOURS * 3_600_000_000)).alias("late"))
-    flags = rows.groupBy("station_id", "Date").applyInPandasWithState(
-        _flag_arrivals, FLAGS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(flags_dir))
 
-    query = (flags.writeStream.outputMode("append").foreachBatch(write)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    run_to_end(query)
-
-
-def daily_arrivals(spark: SparkSession, flags_dir: str) -> DataFrame:
+def daily_arrivals(spark: SparkSession, seen_dir: str) -> DataFrame:
     """Per arrival day: distinct rows, late rows and re-sends."""
-    flags = spark.read.parquet(flags_dir)
-    return flags.groupBy("arrival_date").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("late").cast("long")).alias("n_late"),
-        F.sum(F.col("resend").cast("long")).alias("n_resends"))
+    rows = spark.read.parquet(seen_dir).select(*spec.ROW_KEY).distinct()
+    day_start = F.unix_date("Date").cast("long") * F.lit(86_400_000_000)
+    late = epoch_micros(rows, "received_at") - day_start > F.lit(spec.LATE_AFTER_HOURS * 3_600_000_000)
+    first = F.min("received_at").over(Window.partitionBy(*spec.DAY_KEY))
+    return rows.select(F.to_date("received_at").alias("arrival_date"), late.alias("late"),
+                       (F.col("received_at") > first).alias("resend")) \
+        .groupBy("arrival_date").agg(F.count("*").alias("n_rows"), F.sum(F.col("late").cast("long")).alias("n_late"),
+                                     F.sum(F.col("resend").cast("long")).alias("n_resends"))
