@@ -1,4 +1,4 @@
-"""Score arriving observations with an already fitted national rain model.
+"""Score arriving observations with a saved rain model.
 
 The model and the fill means are fixed before the stream starts and held as
 small in-memory tables, so each micro-batch joins them (broadcast) without
@@ -11,12 +11,13 @@ so the sink never holds a row twice.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvial import spec
-from pluvial.operators import logistic
-from pluvial.operators.clean import fill_categories, fill_with_means, parse_numbers
+from pluvial.operators.saved_model import SavedModel
 from pluvial.streaming.feeds import run_to_end
 
 KEY = list(spec.ROW_KEY)
@@ -27,14 +28,10 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
-def score_stream(stream: DataFrame, model: logistic.ScopedLogisticModel, means: DataFrame,
-                 sink_dir: str, checkpoint_dir: str, scope: str) -> None:
-    """Clean and score every distinct arriving row with the fixed model; run to the end of input."""
-    model = logistic.ScopedLogisticModel(table=frozen(model.table), dictionaries=model.dictionaries,
-                                         categoricals=model.categoricals, numerics=model.numerics)
-    means = frozen(means)
-    cleaned = fill_categories(fill_with_means(parse_numbers(stream.dropDuplicates(KEY)), spec.NUMERIC_FEATURES, means))
-    scored = logistic.score(model, cleaned.withColumn("scope", F.lit(scope))).select(*KEY, "probability")
+def score_stream(stream: DataFrame, saved: SavedModel, sink_dir: str, checkpoint_dir: str, scope: str) -> None:
+    """Clean and score every distinct arriving row with the saved model; run to the end of input."""
+    fixed = SavedModel(replace(saved.model, table=frozen(saved.model.table)), frozen(saved.means))
+    scored = fixed.score(stream.dropDuplicates(KEY), scope).select(*KEY, "probability")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch", F.lit(batch_id).cast("long"))
