@@ -9,9 +9,11 @@ Stored merge-on-read, in two parts under one root folder:
   counts.  A batch counts as applied only once its log row exists.
 
 Reading the current table takes, per key, the row with the latest arrival
-over the logged batches.  ``compact`` folds them into a snapshot
-(``snapshots/number=<n>``) and logs which batches it holds, so later reads merge
-the snapshot with all other batches, whatever their names.
+over the logged batches.  ``compact`` folds them into a snapshot, which is kept in
+parts (months of ``Date`` by default).  Only parts that the batches touch are written
+anew, as ``snapshots/number=<n>/part=<part>``; one log row names the parts and the
+batches of each compaction.  A part's newest copy counts, and reads merge the
+snapshot with all batches that it does not hold, whatever their names.
 
 ``load`` compares a feed with the table by key and arrival time, not by batch
 name: every row that is newer than the table's is merged under a batch name of
@@ -22,25 +24,27 @@ replays a batch with the same name and rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from pluvial import spec
 from pluvial.operators.current import latest_per_key
 
 LOG_SCHEMA = "batch string, inserted long, replaced long, rows long"
+SNAPSHOT_SCHEMA = "number long, parts array<string>, batches array<string>"
 
 
 class LatestArrivalTable:
     """Persistent latest-arrival-wins table with a batch log (see module docstring)."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = spec.DAY_KEY,
-                 order: str = "received_at"):
+                 order: str = "received_at", part: str = "date_format(Date, 'yyyy-MM')"):
+        """``part`` is an SQL expression over the keys that splits the snapshot."""
         self.spark = spark
+        self.part = F.coalesce(F.expr(part), F.lit("none"))
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.order = order
@@ -64,51 +68,59 @@ class LatestArrivalTable:
     def snapshot_log_path(self) -> str:
         return f"{self.root}/snapshot_log"
 
-    def _snapshot(self) -> tuple[int, DataFrame | None]:
-        """The newest logged snapshot's number (0 without one) and the names of the batches it holds."""
+    def _snapshots(self) -> DataFrame:
+        """One row per compaction: its number, the parts it wrote and the batches it folded in."""
         try:
-            held = self.spark.read.schema("number long, batch string").json(self.snapshot_log_path)
+            return self.spark.read.schema(SNAPSHOT_SCHEMA).json(self.snapshot_log_path)
         except AnalysisException:
-            return 0, None
-        newest = held.agg(F.max("number")).first()[0]
-        return (newest, held.where(F.col("number") == newest).select("batch")) if newest else (0, None)
+            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
 
-    def _changes(self) -> DataFrame | None:
+    def _snapshot_rows(self, parts: Collection[str] | None = None) -> DataFrame | None:
+        """The snapshot's rows, of all parts or the given ones; other parts' files are not opened."""
+        newest = self._snapshots().select("number", F.explode("parts").alias("part")) \
+            .groupBy("part").agg(F.max("number").alias("number")).collect()
+        paths = [f"{self.root}/snapshots/number={r.number}/part={r.part}" for r in newest
+                 if parts is None or r.part in parts]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def _open_batches(self) -> list[str]:
         """Logged batches that no snapshot holds yet."""
-        try:
-            inferred = self.spark.read.parquet(self.changes_path).schema
-        except AnalysisException:
+        held = self._snapshots().select(F.explode("batches").alias("batch"))
+        return [r.batch for r in self.log().select("batch").distinct().join(held, "batch", "left_anti").collect()]
+
+    def _changes(self, batches: list[str]) -> DataFrame | None:
+        """The rows of the given batches; other batches' files are not opened."""
+        if not batches:
             return None
-        # Keep batch names as text: partition discovery would read "000012" as 12.
-        schema = StructType([StructField("batch", StringType()) if f.name == "batch" else f for f in inferred])
-        wanted = self.log().select("batch")
-        _, held = self._snapshot()
-        if held is not None:
-            wanted = wanted.join(held, "batch", "left_anti")
-        return self.spark.read.schema(schema).parquet(self.changes_path).join(wanted, "batch", "left_semi")
-
-    def _applied(self) -> DataFrame | None:
-        """The newest snapshot's rows and those of the batches applied since."""
-        number, _ = self._snapshot()
-        changes = self._changes()
-        if not number:
-            return None if changes is None else changes.drop("batch")
-        snapshot = self.spark.read.parquet(f"{self.root}/snapshots/number={number}")
-        return snapshot if changes is None else snapshot.unionByName(changes.drop("batch"))
+        return self.spark.read.parquet(*[f"{self.changes_path}/batch={b}" for b in batches])
+
+    def _applied(self, parts: Collection[str] | None = None) -> DataFrame | None:
+        """The snapshot's rows and those of the batches applied since, of all parts or the given ones."""
+        snapshot, changes = self._snapshot_rows(parts), self._changes(self._open_batches())
+        if changes is not None and parts is not None:
+            changes = changes.where(self.part.isin(*parts))
+        if snapshot is None or changes is None:
+            return changes if snapshot is None else snapshot
+        return snapshot.unionByName(changes)
+
+    def _parts(self, rows: DataFrame) -> list[str]:
+        return sorted(r.part for r in rows.select(self.part.alias("part")).distinct().collect())
 
     def compact(self) -> None:
-        """Fold every logged batch into a snapshot of the current table.
+        """Fold every logged batch into the snapshot parts that it touches.
 
-        The snapshot counts once its log rows exist; a stop before that leaves
-        an unlogged folder that the next compaction overwrites.
+        They count once their log row exists; a stop before that leaves an
+        unlogged folder that the next compaction overwrites.
         """
-        number, held = self._snapshot()
-        batches = self.log().select("batch").distinct()
-        if (batches if held is None else batches.join(held, "batch", "left_anti")).isEmpty():
+        batches = self._open_batches()
+        if not batches:
             return
-        number += 1
-        self.current().write.mode("overwrite").parquet(f"{self.root}/snapshots/number={number}")
-        batches.select(F.lit(number).cast("long").alias("number"), "batch").coalesce(1) \
+        number = (self._snapshots().agg(F.max("number")).first()[0] or 0) + 1
+        parts = self._parts(self._changes(batches))
+        latest_per_key(self._applied(parts), self.keys, self.order).withColumn("part", self.part) \
+            .hint("rebalance", "part").write.mode("overwrite").partitionBy("part") \
+            .parquet(f"{self.root}/snapshots/number={number}")
+        self.spark.createDataFrame([(number, parts, batches)], SNAPSHOT_SCHEMA).coalesce(1) \
             .write.mode("append").json(self.snapshot_log_path)
 
     def load(self, feed: DataFrame, batch: Column) -> DataFrame:
@@ -121,7 +133,7 @@ class LatestArrivalTable:
         loads = self.log().agg(F.max(F.substring_index("batch", "+", -1).try_cast("long"))).first()[0] or 0
         name = F.concat(batch.cast("string"), F.lit(f"+{loads + 1}"))
         versions = latest_per_key(feed.withColumn("batch", name), [*self.keys, "batch"], self.order)
-        prior = self._applied()
+        prior = self._applied(self._parts(feed))
         if prior is not None:
             prior_keys = prior.groupBy(*self.keys).agg(F.max(self.order).alias("_prior"))
             versions = versions.join(prior_keys, self.keys, "left") \
@@ -165,4 +177,5 @@ class LatestArrivalTable:
         applied = self._applied()
         if applied is None:
             raise ValueError(f"no batch has been applied under {self.root}")
-        return latest_per_key(applied, self.keys, self.order)
+        # A snapshot alone has one row per key already.
+        return latest_per_key(applied, self.keys, self.order) if self._open_batches() else applied

@@ -23,17 +23,22 @@ def _count(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
-def current_rows(spark: SparkSession, data_dir: str, cols: Sequence[str] | None = None) -> DataFrame:
+def current_rows(spark: SparkSession, data_dir: str, cols: Sequence[str] | None = None,
+                 by_station: bool = False) -> DataFrame:
     """The current table: one row per (station_id, Date), the latest arrival.
 
     Only ``cols`` (plus the key and arrival time) are carried through the
     shuffle.  Equal to the final table of the incremental upsert load, which
-    does not depend on batch boundaries.
+    does not depend on batch boundaries.  ``by_station`` brings each station's
+    rows together first, so that windows per station need no further shuffle.
+    Plain aggregates do better without it: their second shuffle moves totals only.
     """
     raw = observations(spark, data_dir)
     if cols is not None:
         keep = list(dict.fromkeys([*spec.DAY_KEY, "received_at", *cols]))
         raw = raw.select(*keep)
+    if by_station:
+        raw = raw.repartition("station_id")
     return latest_per_key(raw, spec.DAY_KEY, "received_at")
 
 
@@ -63,24 +68,23 @@ def national_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's longest run of consecutive rainy days and where it starts.
 
-    Gaps and islands: over a station's rainy days in date order, the day
-    number minus the row number is constant within a run.
+    Gaps and islands: over a station's days in order, the day number minus the
+    rainy days so far is constant within a run and differs between runs.
     """
-    cur = current_rows(spark, data_dir, ["RainToday"])
-    stations = cur.select("station_id").distinct()
-    wet = cur.where(F.col("RainToday") == "Yes").select("station_id", "Date")
+    cur = current_rows(spark, data_dir, ["RainToday"], by_station=True)
+    wet = F.coalesce(F.col("RainToday") == "Yes", F.lit(False))
     w = Window.partitionBy("station_id").orderBy("Date")
-    runs = wet.withColumn("_grp", F.unix_date("Date") - F.row_number().over(w)) \
-        .groupBy("station_id", "_grp").agg(F.count(F.lit(1)).cast("int").alias("len"), F.min("Date").alias("start"))
-    best = runs.groupBy("station_id").agg(
-        F.min_by(F.struct(F.col("len"), F.col("start")), F.struct(-F.col("len"), F.col("start"))).alias("b"))
-    return stations.join(best, "station_id", "left").select(
-        "station_id", F.coalesce(F.col("b.len"), F.lit(0)).alias("longest_run"), F.col("b.start").alias("run_start"))
+    runs = cur.withColumn("_run", F.when(wet, F.unix_date("Date") - F.count_if(wet).over(w))) \
+        .groupBy("station_id", "_run").agg(F.count(F.lit(1)).cast("int").alias("len"), F.min("Date").alias("start"))
+    # A station's other days form a group without a run number, which keeps dry stations in the result.
+    run = F.when(F.col("_run").isNotNull(), F.struct((-F.col("len")).alias("minus"), "start"))
+    return runs.groupBy("station_id").agg(F.min(run).alias("b")).select(
+        "station_id", F.coalesce(-F.col("b.minus"), F.lit(0)).alias("longest_run"), F.col("b.start").alias("run_start"))
 
 
 def rolling_rainfall_7day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station-day's rainfall total over the seven calendar days ending that day."""
-    cur = current_rows(spark, data_dir, ["Rainfall"]).withColumn("_rain", parse_number(F.col("Rainfall")))
+    cur = current_rows(spark, data_dir, ["Rainfall"], by_station=True).withColumn("_rain", parse_number(F.col("Rainfall")))
     w = Window.partitionBy("station_id").orderBy(F.unix_date("Date")).rangeBetween(-6, 0)
     return cur.select("station_id", "Date", F.sum("_rain").over(w).alias("rain_7d"),
                       F.count("_rain").over(w).cast("int").alias("n_values"))
@@ -88,7 +92,7 @@ def rolling_rainfall_7day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_label_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each day's rain-tomorrow label and amount from the station's next-day row."""
-    cur = current_rows(spark, data_dir, ["RainTomorrow", "RainToday", "Rainfall"])
+    cur = current_rows(spark, data_dir, ["RainTomorrow", "RainToday", "Rainfall"], by_station=True)
     w = Window.partitionBy("station_id").orderBy("Date")
     nxt = F.lead(F.struct("Date", "RainToday", "Rainfall")).over(w)
     rows = cur.select("station_id", "Date", "RainTomorrow", nxt.alias("n"))
@@ -101,7 +105,7 @@ def next_day_label_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_next_day_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: day pairs whose RainTomorrow and next-day RainToday are both Yes/No, and agreements."""
-    cur = current_rows(spark, data_dir, ["RainTomorrow", "RainToday"])
+    cur = current_rows(spark, data_dir, ["RainTomorrow", "RainToday"], by_station=True)
     w = Window.partitionBy("station_id").orderBy("Date")
     nxt = F.lead(F.struct("Date", "RainToday")).over(w)
     rows = cur.select("station_id", "Date", "RainTomorrow", nxt.alias("n"))

@@ -28,7 +28,7 @@ def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_gaps_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of missing days inside each station's reporting period."""
-    cur = current_rows(spark, data_dir, [])
+    cur = current_rows(spark, data_dir, [], by_station=True)
     w = Window.partitionBy("station_id").orderBy("Date")
     rows = cur.select("station_id", "Date", F.lead("Date").over(w).alias("next"))
     gaps = rows.where(F.datediff("next", "Date") > 1)

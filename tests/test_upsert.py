@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -40,9 +42,31 @@ def test_named_batches_apply_once_and_survive_compaction(spark):
     def rows(*values):
         return spark.createDataFrame([(1, k, at) for k, at in values], "station_id long, Date int, received_at int")
 
-    table = LatestArrivalTable(spark, tempfile.mkdtemp(prefix="upsert-"))
+    table = LatestArrivalTable(spark, tempfile.mkdtemp(prefix="upsert-"), part="string(Date div 2)")
     table.apply_once(rows((1, 5), (2, 5)), "b-1")
     table.compact()
     table.apply_once(rows((1, 7), (3, 1)), "a-1")  # sorts before the compacted batch
     assert table.apply_once(rows((1, 9)), "a-1").count() == 0
     assert sorted((r.Date, r.received_at) for r in table.current().collect()) == [(1, 7), (2, 5), (3, 1)]
+
+
+def test_compaction_writes_only_the_months_a_load_touches(spark):
+    def rows(*values):
+        return spark.createDataFrame([(1, date.fromisoformat(day), at) for day, at in values],
+                                     "station_id long, Date date, received_at int")
+
+    def files():
+        return {p.relative_to(root): p.stat().st_mtime_ns for p in root.glob("snapshots/*/*/*.parquet")}
+
+    root = Path(tempfile.mkdtemp(prefix="upsert-"))
+    table = LatestArrivalTable(spark, str(root))
+    table.load(rows(("2024-01-05", 1), ("2024-02-05", 1), ("2024-03-05", 1)), F.lit("a"))
+    table.compact()
+    before = files()
+    table.load(rows(("2024-02-05", 2), ("2024-02-06", 2), ("2024-03-05", 1)), F.lit("b"))
+    table.compact()
+    after = files()
+    assert before.items() <= after.items()
+    assert {p.parts[2] for p in after.keys() - before.keys()} == {"part=2024-02"}
+    assert sorted((str(r.Date), r.received_at) for r in table.current().collect()) == [
+        ("2024-01-05", 1), ("2024-02-05", 2), ("2024-02-06", 2), ("2024-03-05", 1)]
