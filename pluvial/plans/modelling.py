@@ -3,7 +3,7 @@
 The national scope is every cleaned row with a known place.  Rows are split
 by the key hash; the model trains on training rows whose target is exactly
 Yes or No (label 1 and 0) and scores every test row, whatever its target.
-All model jobs share :func:`prepare`, which stages the cleaned rows once.
+All model jobs share the rows that :func:`prepare` stores once.
 """
 
 from __future__ import annotations
@@ -16,27 +16,48 @@ from pyspark.sql import functions as F
 from pluvial import spec
 from pluvial.functions.hashing import row_hash
 from pluvial.operators import logistic
-from pluvial.operators.clean import add_target, distinct_rows
+from pluvial.operators.clean import (add_target, column_means, distinct_rows, fill_categories, fill_with_means,
+                                     parse_numbers)
 from pluvial.operators.evaluate import calibration_bands, confusion, exact_auc, log_loss
 from pluvial.operators import features
-from pluvial.operators.split import first_by_key
-from pluvial.plans.cleaning import cleaned, national_scope
+from pluvial.operators.saved_model import load_model, save_model
+from pluvial.operators.split import assign_split, first_by_key
+from pluvial.plans.cleaning import national_scope, with_label
 from pluvial.session import run_dir
-from pluvial.sources.tables import observations, stage, write_table
+from pluvial.sources.tables import observations, stage, stage_once, write_table
 
 KEY = list(spec.ROW_KEY)
 NATIONAL = "all"
 
 
-def prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged national rows: cleaned, known place, split flag, 0/1 label, scope 'all'.
+def _parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rows, parsed but with their missing readings, with target, label and split flag.
 
-    Columns no model job reads (free-text remarks, file names, next-day
-    rainfall) are left out of the staged copy.
+    Columns that no model job reads (remarks, file names, next-day rainfall)
+    are never shuffled.
     """
-    rows = national_scope(cleaned(spark, data_dir).drop("remarks", "source_file", "RISK_MM")) \
-        .withColumn("scope", F.lit(NATIONAL))
-    return stage(rows, "national_rows")
+    def make() -> DataFrame:
+        columns = ["Location", *spec.READINGS, "PXW", *spec.CATEGORICALS, "RainTomorrow"]
+        parsed = parse_numbers(distinct_rows(observations(spark, data_dir), columns), spec.READINGS)
+        return assign_split(with_label(add_target(fill_categories(parsed))))
+
+    return stage_once(make, "parsed_rows", spark, data_dir, "observations")
+
+
+def fill_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row table of national means that fill missing readings."""
+    return stage_once(lambda: column_means(_parsed_rows(spark, data_dir), spec.NUMERIC_FEATURES),
+                      "fill_means", spark, data_dir, "observations")
+
+
+def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cleaned rows with label and split flag, from a stored copy that the model jobs share."""
+    return fill_with_means(_parsed_rows(spark, data_dir), spec.NUMERIC_FEATURES, fill_means(spark, data_dir))
+
+
+def prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National rows: cleaned, known place, split flag, 0/1 label, scope 'all'."""
+    return clean_rows(spark, data_dir).where(F.col("Location").isNotNull()).withColumn("scope", F.lit(NATIONAL))
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
@@ -208,15 +229,15 @@ def holdout_brier_score(spark: SparkSession, data_dir: str, bands: int = 10) ->
 def national_model_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit, save and reload the national model; report held-out AUC and log loss.
 
-    The model (dictionaries, scaling statistics and coefficients, one row per
-    scope) is written as a Parquet table, read back, and the reloaded copy
-    must reproduce the in-memory scores exactly before the report is made.
+    The model is written with the means that fill missing readings, so that
+    the stored copy can score raw rows later.  Read back, it must reproduce the
+    in-memory scores exactly before the report is made.
     """
     rows = prepare(spark, data_dir)
     model = fit_national(rows)
     path = model_dir or run_dir(spark, "national_model")
-    saved = write_table(model.table, path)
-    reloaded = logistic.ScopedLogisticModel(table=saved, dictionaries=model.dictionaries)
+    save_model(model, fill_means(spark, data_dir), path)
+    reloaded = load_model(spark, path).model
     test = rows.where(~F.col("in_training") & F.col("label").isNotNull())
     both_scores = logistic.score(reloaded, logistic.score(model, test, name="in_memory"), linear="linear")
     scored = stage(both_scores.select("scope", "label", "in_memory", "probability", "linear"), "evaluation")
@@ -227,7 +248,7 @@ def national_model_evaluation(spark: SparkSession, data_dir: str, model_dir: str
     quality = scored.agg(F.count(F.lit(1)).alias("n_eval"),
                          F.sum(F.col("label").cast("long")).alias("n_yes"),
                          log_loss().alias("log_loss"))
-    n_train = saved.select(F.col("n_train"))
+    n_train = reloaded.table.select("n_train")
     out = n_train.crossJoin(quality).crossJoin(auc)
     both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     return out.select("n_train", "n_eval", "n_yes", F.when(both, F.col("auc")).alias("auc"),

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Folders of the rows that ``stage_once`` has stored, by application, job and version of the source table.
+_stored: dict[tuple, str] = {}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +45,22 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     from pluvial.session import run_dir
 
     return write_table(df, run_dir(df.sparkSession, job))
+
+
+def stage_once(make: Callable[[], DataFrame], job: str, spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """What ``make`` derives from one table, stored by the first call and shared by later ones.
+
+    Other jobs of the same application read the stored rows until a file of
+    the source table is added, removed or rewritten.
+    """
+    path = f"{data_dir.rstrip('/')}/{source}.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = F.xxhash64("path", "length", "modificationTime") % (1 << 40)
+    key = (spark.sparkContext.applicationId, job, path, *files.agg(F.count("*"), F.sum(state)).first())
+    if key not in _stored:
+        from pluvial.session import run_dir
+
+        folder = run_dir(spark, job)
+        write_table(make(), folder)
+        _stored[key] = folder
+    return spark.read.parquet(_stored[key])

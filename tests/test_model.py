@@ -185,3 +185,13 @@ def test_vector_helpers(spark):
     df = spark.createDataFrame([(Vectors.dense([0.25, 0.75]),), (Vectors.dense([0.9, 0.1]),)], ["v"])
     out = array_to_columns(vector_as_array(df, "v", "a"), "a", ["No", "Si", "Extra"]).collect()
     assert [(r["No"], r["Si"], r["Extra"]) for r in out] == [(0.25, 0.75, None), (0.9, 0.1, None)]
+
+
+def test_stored_rows_are_shared_until_the_feed_changes(spark, sf_small, tmp_path):
+    feed = spark.read.parquet(f"{sf_small}/observations.parquet")
+    feed.where("station_id % 2 = 0").write.parquet(f"{tmp_path}/observations.parquet")
+    first = M.prepare(spark, str(tmp_path))
+    assert M.prepare(spark, str(tmp_path)).inputFiles() == first.inputFiles()
+    feed.where("station_id % 2 = 1").write.mode("append").parquet(f"{tmp_path}/observations.parquet")
+    keys = feed.where("Location IS NOT NULL").select(*spec.ROW_KEY).distinct()
+    assert M.prepare(spark, str(tmp_path)).count() == keys.count() > first.count()
