@@ -1,16 +1,18 @@
 """Main text of web pages by two passes of block rules.
 
 The first pass classifies each block by its links, its length and its share of
-stop words.  Blocks too short to tell take the label of the nearest decided
-neighbour in the second pass.  Page structure helps both: what stands in menus,
-footers, forms and the like never counts, and text inside an article element is
-only dropped when it is mostly links.
+stop words.  Blocks too short to tell take their label from decided
+neighbours in the second pass.  Page structure helps both: what stands in menus,
+footers, forms and the like never counts, and an article element speaks for the
+blocks in it where the rules leave a doubt.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,12 +28,14 @@ de la le les et des en un une du est que pour dans qui par sur au avec plus ne s
 el los las y que se por con para una del al lo como más pero sus o su
 """.split())
 #: Elements whose content is never main text.
-SKIPPED = frozenset("head script style noscript template svg iframe nav footer aside form button select textarea "
+SKIPPED = frozenset("title script style noscript template svg iframe nav footer aside form button select textarea "
                     "dialog object canvas".split())
 #: Elements that end one block and begin another.
 BLOCKS = frozenset("address article aside blockquote body caption center dd details div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary "
                    "table tbody td tfoot th thead title tr ul".split())
+#: Elements whose content is no markup.
+RAW = frozenset("script style template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(
@@ -47,48 +51,97 @@ SHORT, LONG = 60, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.12, 0.25
 
 
+def tags_of(page: str) -> list[tuple[int, int, str, bool, str]]:
+    """A page's tags and comments: where each starts and ends, name (none for comments), whether it closes, attributes."""
+    tags, at = [], 0
+    while m := MARKUP.search(page, at):
+        at, name = m.end(), (m[2] or "").lower()
+        if name in RAW and not m[1]:
+            end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(page, at)
+            at = end.end() if end else len(page)
+            name = ""
+        elif name in ("html", "head", "body"):  # their tags may be left out, so they bound nothing
+            name = ""
+        tags.append((m.start(), at, name, bool(m[1]), m[3] or ""))
+    return tags
+
+
+def element_ends(tags: list[tuple[int, int, str, bool, str]]) -> dict[int, tuple[int, bool]]:
+    """For each start tag the tag that ends its element, and whether that is the element's own end.
+
+    An element that is never closed ends with the one around it.
+    """
+    ends: dict[int, tuple[int, bool]] = {}
+    stack: list[int] = []
+    blocks: list[int] = []
+    opened: dict[str, list[int]] = defaultdict(list)
+
+    def close(first: int, at: int) -> None:
+        """End the open elements from ``first`` on."""
+        while stack and stack[-1] >= first:
+            i = stack.pop()
+            name = tags[i][2]
+            if blocks and blocks[-1] == i:
+                blocks.pop()
+            if i not in ends:
+                opened[name].pop()
+                ends[i] = at, i == first
+
+    for at, (_, _, name, closing, _) in enumerate(tags):
+        if not name or name in VOID:
+            continue
+        if not closing:
+            stack.append(at)
+            opened[name].append(at)
+            if name in BLOCKS:
+                blocks.append(at)
+        elif opened[name]:
+            first = opened[name][-1]
+            if name in BLOCKS or not blocks or blocks[-1] < first:
+                close(first, at)
+            else:  # blocks go on after an inline element that began outside them
+                opened[name].pop()
+                ends[first] = at, True
+    close(-1, len(tags))
+    return ends
+
+
+def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+    return (name in SKIPPED or name == "header" and not in_article
+            or any(FURNITURE.search(v.strip("\"'")) for v in NAMED.findall(attributes)))
+
+
 def blocks_of(page: str) -> list[tuple[str, float, bool]]:
     """A page's blocks outside its furniture: text, share of it in links, whether in an article."""
     out: list[tuple[str, float, bool]] = []
     pieces: list[str] = []
     linked: list[str] = []
-    skip: str | None = None   # the element whose content is being passed over
-    depth = article = 0
-    in_link = False
+    tags = tags_of(page)
+    ends = element_ends(tags)
+    starts = {names: [i for i, t in enumerate(tags) if t[2] in names and not t[3]]
+              for names in (("main",), ("article", "main"), ("article", "main", "h1"))}
+    article = 0  # the tag up to which an article goes
+    in_link = in_article = False
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             links = " ".join(html.unescape("".join(linked)).split())
-            out.append((text, len(links) / len(text), article > 0))
+            out.append((text, len(links) / len(text), in_article))
         pieces.clear()
         linked.clear()
 
     def say(text: str) -> None:
-        if skip is None and text:
+        if text:
             pieces.append(text)
             if in_link:
                 linked.append(text)
 
-    at, find = 0, MARKUP.search
-    while m := find(page, at):
-        say(page[at:m.start()])
-        at, name = m.end(), (m[2] or "").lower()
-        if not name:
-            continue
-        closing = bool(m[1])
-        if skip is not None:
-            if name == skip:
-                depth += -1 if closing else 1
-            # Furniture that is never closed ends where the article begins.
-            if depth == 0 or name in ("article", "main") and not closing and skip != "head":
-                skip = None
-            elif name != "body" or skip != "head":
-                continue
-            else:
-                skip = None
-            if closing:
-                continue
+    i = at = 0
+    while i < len(tags):
+        start, stop, name, closing, attributes = tags[i]
+        say(page[at:start])
+        at = stop
         if name in BLOCKS:
             end_block()
             in_link = False
@@ -96,63 +149,79 @@ def blocks_of(page: str) -> list[tuple[str, float, bool]]:
             say(" ")
         elif name == "a":
             in_link = not closing
-        if name in ("article", "main"):
-            article = max(0, article + (-1 if closing else 1))
-        elif not closing and name not in VOID and name not in ("body", "html"):
-            if (name in SKIPPED or name == "header" and not article
-                    or any(FURNITURE.search(v.strip("\"'")) for v in NAMED.findall(m[3]))):
-                if name in ("script", "style", "template", "textarea"):  # their content is no markup
-                    end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(page, at)
-                    at = end.end() if end else len(page)
-                else:
-                    skip, depth = name, 1
+        in_article = i < article
+        if name in ("article", "main") and not closing:
+            article = max(article, ends[i][0])
+            in_article = True
+        elif name and not closing and name not in VOID and is_furniture(name, attributes, in_article):
+            end, own = ends[i]
+            # The main element is never furniture, and a form around the story spans the page.
+            # Furniture that is never closed ends where the article begins.
+            inner = starts[("article", "main", "h1") if name == "form" else ("main",) if own else ("article", "main")]
+            k = bisect_right(inner, i)
+            i = min(end, inner[k]) if k < len(inner) else end
+            at = tags[i][0] if i < len(tags) else len(page)
+            continue
+        i += 1
     say(page[at:])
     end_block()
     return out
 
 
 def label(text: str, links: float, in_article: bool) -> bool | None:
-    """First pass: True for main text, False for the rest, None if the block is too short or too plain to tell."""
+    """First pass: True for main text, False for the rest, None if the block is too short to tell.
+
+    A long text with few stop words is a list or a notice, unless it stands in an article.
+    """
     if links > MOSTLY_LINKS:
         return False
     words = text.lower().split()
     stops = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
     if stops >= MANY_STOP_WORDS and len(text) >= SHORT or stops >= FEW_STOP_WORDS and len(text) >= LONG:
         return True
-    if len(text) < LONG or in_article:
-        return None
-    return False
+    return None if len(text) < LONG else in_article
 
 
-def nearest_labels(labels: list[bool | None]) -> list[bool]:
-    """Second pass: each block's label or that of the nearest decided one; main text on a tie or without any."""
-    best = [(len(labels) + 1, False)] * len(labels)  # distance, whether it is furniture
+def settled(labels: list[bool | None], in_article: bool, alone: bool) -> list[bool]:
+    """Second pass: each block's label, or for undecided ones that of their decided neighbours.
+
+    In an article only furniture on both sides makes a block furniture.
+    Elsewhere the nearest neighbour decides, main text on a tie.  ``alone`` is
+    the label where no block is decided.
+    """
+    sides = []  # from either end: distance to the last decided block, whether that is furniture
     for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
-        away, furniture = len(labels) + 1, False
+        away, furniture = len(labels) + 1, None
+        side = [(0, False)] * len(labels)
         for i in order:
             away, furniture = (0, not labels[i]) if labels[i] is not None else (away + 1, furniture)
-            best[i] = min(best[i], (away, furniture))
-    return [not furniture for _, furniture in best]
+            side[i] = away, furniture
+        sides.append(side)
+    out = []
+    for before, after in zip(*sides, strict=True):
+        if before[1] is None and after[1] is None:
+            out.append(alone)
+        elif in_article:
+            out.append(not (before[1] and after[1]))
+        else:
+            out.append(not min(side for side in (before, after) if side[1] is not None)[1])
+    return out
 
 
 def main_text(page: str) -> str:
-    """The page's main text: its blocks in order, joined by an empty line."""
+    """The page's main text: its blocks in order, joined by an empty line.
+
+    Blocks in articles and those outside are settled apart, so that a short
+    line beside an article does not pass for a part of it.
+    """
     blocks = blocks_of(page)
     first = [label(*b) for b in blocks]
-    whole = any(b[2] for b in blocks)
-    nearest = nearest_labels(first)
-    kept = []
-    for i, (text, _, in_article) in enumerate(blocks):
-        good = first[i]
-        if whole and not in_article:
-            good = False  # the page says where its article is
-        elif good is None and in_article:
-            good = True
-        elif good is None:
-            good = nearest[i]
-        if good:
-            kept.append(text)
-    return "\n\n".join(kept)
+    marked = any(b[2] for b in blocks)
+    good = {}
+    for side in (True, False):
+        own = [i for i, b in enumerate(blocks) if b[2] == side]
+        good.update(zip(own, settled([first[i] for i in own], side, side or not marked), strict=True))
+    return "\n\n".join(b[0] for i, b in enumerate(blocks) if good[i])
 
 
 def extract(pages: DataFrame) -> DataFrame:

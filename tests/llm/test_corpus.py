@@ -205,6 +205,20 @@ def test_main_text():
     assert page_text.main_text("") == "" and page_text.main_text("<nav>x") == "" and page_text.main_text("a < b") == "a < b"
 
 
+def test_article_elements_are_one_hint_among_others():
+    """Made-up pages whose story is not where the article elements are, or shares one with lists of links."""
+    story = " ".join(["It was the best of times and it was the worst of times for the people by the river."] * 3)
+    teaser = f"<article><p>{story} Or so they say.</p></article>"
+    for furniture in ("div class=comments", "aside", "div class=related"):
+        page = f"<div><h1>Two cities</h1><p>{story}</p></div><{furniture}>{teaser}</{furniture.split()[0]}><p>Imprint</p>"
+        assert page_text.main_text(page) == f"Two cities\n\n{story}\n\nImprint"
+    links = "<p><a href=1>one</a> <a href=2>two</a></p>"
+    page = f"<article><h1>Two cities</h1><p>{story}</p>{links}<p>See also</p>{links}</article><p>Imprint</p>"
+    assert page_text.main_text(page) == f"Two cities\n\n{story}"
+    assert page_text.main_text(f"<nav><a href=1>one</a><article><p>{story}</p></article>") == story
+    assert page_text.main_text(f"<form><h1>Two cities</h1><p>{story}</p></form>") == f"Two cities\n\n{story}"
+
+
 def test_archives_give_pages_back(spark):
     body = "<p>same page</p>" * 20
     rows = [(5, "http://a/ b\n", body), (2, None, body), (9, "u", body), (3, "u", "short"), (4, "u", "short"), (7, "u", None)]
