@@ -37,11 +37,19 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 #: Elements whose content is no markup.
 RAW = frozenset("script style template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_\"'=-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|"
-    r"menu|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|widget)(?=$|[\s_\"'-])", re.I)
+#: Elements whose end tag may be left out: the open elements that a start tag ends, and what shields those around it.
+IMPLIED_ENDS = {
+    "li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr", "td", "th"), ("table",)),
+} | dict.fromkeys(("tbody", "thead", "tfoot"), (("tbody", "thead", "tfoot", "tr", "td", "th"), ("table",)))
+END_OPTIONAL = frozenset("p li dt dd td th tr tbody thead tfoot".split())
+#: Names in class, id or role that mark page furniture: such a word alone, or joined only with others
+#: and with words for parts of a page.  Others, as in "has-sidebar", tell of the layout around the text.
+_WORD = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|menu|nav|navbar|"
+         r"navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
+         r"subscribe|widget)")
+_PART = r"(?:area|articles|bar|box|buttons?|form|icons?|items?|links?|list|posts|section|site|slot|\d+)"
+FURNITURE = re.compile(rf"(?<!\S)(?:{_PART}[_-]+)*+{_WORD}(?:[_-]+(?:{_WORD}|{_PART}))*+(?!\S)", re.I)
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>",
                     re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -69,7 +77,9 @@ def tags_of(page: str) -> list[tuple[int, int, str, bool, str]]:
 def element_ends(tags: list[tuple[int, int, str, bool, str]]) -> dict[int, tuple[int, bool]]:
     """For each start tag the tag that ends its element, and whether that is the element's own end.
 
-    An element that is never closed ends with the one around it.
+    An element that is never closed ends with the one around it; for paragraphs,
+    list items and table cells, which need no end tag, that is their own end, as
+    is the start of the next one.
     """
     ends: dict[int, tuple[int, bool]] = {}
     stack: list[int] = []
@@ -85,12 +95,19 @@ def element_ends(tags: list[tuple[int, int, str, bool, str]]) -> dict[int, tuple
                 blocks.pop()
             if i not in ends:
                 opened[name].pop()
-                ends[i] = at, i == first
+                ends[i] = at, i == first or name in END_OPTIONAL
 
     for at, (_, _, name, closing, _) in enumerate(tags):
         if not name or name in VOID:
             continue
         if not closing:
+            if name in BLOCKS and opened["p"]:
+                close(opened["p"][-1], at)
+            ended, shields = IMPLIED_ENDS.get(name, ((), ()))
+            shield = max((opened[n][-1] for n in shields if opened[n]), default=-1)
+            inside = [opened[n][-1] for n in ended if opened[n] and opened[n][-1] > shield]
+            if inside:
+                close(min(inside), at)
             stack.append(at)
             opened[name].append(at)
             if name in BLOCKS:

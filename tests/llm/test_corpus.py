@@ -219,6 +219,18 @@ def test_article_elements_are_one_hint_among_others():
     assert page_text.main_text(f"<form><h1>Two cities</h1><p>{story}</p></form>") == f"Two cities\n\n{story}"
 
 
+def test_furniture_ends_where_its_element_does():
+    """Made-up pages with end tags left out and with class names that only speak of furniture."""
+    story = " ".join(["It was the best of times and it was the worst of times for the people by the river."] * 3)
+    for page in (f"<article><p class=notice>Sign up<p>{story}</p></article>",
+                 f"<ul><li class=share>Share<ul><li>by mail</ul><li>{story}</li></ul>",
+                 f"<dl><dt class=ad>Buy<dd>{story}</dl>",
+                 f"<table><tr class=menu><td>Home<td>News<tr><td class=sidebar>Tags<td>{story}</table>",
+                 f"<div class='page has-sidebar'><p>{story}</p></div>", f"<div class=no-sidebar><p>{story}</p></div>",
+                 f"<article><p>{story}</p><div class='left share-buttons'>Share</div><p id=comments-2>Me too</article>"):
+        assert page_text.main_text(page) == story
+
+
 def test_archives_give_pages_back(spark):
     body = "<p>same page</p>" * 20
     rows = [(5, "http://a/ b\n", body), (2, None, body), (9, "u", body), (3, "u", "short"), (4, "u", "short"), (7, "u", None)]
