@@ -32,8 +32,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Drop texts whose language cannot be told: null ones and those without letters.
 
     A weak score alone drops nothing, as short or mixed texts in a known language have one too.
+    Without labelled texts to learn from, every text with letters stays.
     """
-    return without(docs, identify(docs, train(docs)).filter(F.col("lang_pred") == UNDETERMINED))
+    network = train(docs)
+    if network is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return without(docs, identify(docs, network).filter(F.col("lang_pred") == UNDETERMINED))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pluvial.llm import (chat, exact_dedup, language, near_duplicates, packing, page_text, phrase_index, shards,
                          token_counts, vocabulary, warc)
 from pluvial.session import run_dir
@@ -258,3 +259,8 @@ def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     assert sum(a == b for a, b in held) >= 0.95 * len(held)
     assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (900, 901, 902))
     assert language.train(empty) is None and {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
+
+
+def test_unlabelled_texts_pass_the_language_stage(spark, docs, texts):
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, t in enumerate(texts) if re.search(r"[^\W\d_]", t or "")]
