@@ -1,8 +1,8 @@
 """Chat training windows: turns formatted, cut to a token budget, with a loss mask.
 
 Running token totals place each turn in a span.  Every window holds its span,
-the conversation's system turn and a few turns of history; the loss covers the
-assistant turns of the span alone, so each is trained on once.
+the conversation's system turn and the turns of history that still fit; the loss
+covers the assistant turns of the span alone, so each is trained on once.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ _PLAIN = r"([<\[])(\\*)" + _CONTROL
 _ESCAPED = r"([<\[])\\(\\*)" + _CONTROL
 #: Turns of one conversation whose totals are summed together.
 BLOCK_TURNS = 4096
+TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 
 
 def escape(text: Column) -> Column:
@@ -30,61 +31,75 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, r"$1$2$3")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A turn's tokens, taken as a quarter of its UTF-8 bytes plus its marks."""
-    return F.ceil(F.octet_length(text) / 4) + 4
+def most_tokens(role: Column, text: Column) -> Column:
+    """The bytes of a formatted turn: no byte-level vocabulary makes more tokens of it."""
+    return F.octet_length(escape(role)) + F.octet_length(escape(text)) + len(TURN + TEXT + END)
 
 
-def numbered_turns(turns: DataFrame) -> DataFrame:
-    """Turns in order with their number and the tokens before them.
+def numbered_turns(turns: DataFrame, tokens: str | None = None) -> DataFrame:
+    """Turns in order with their number, the tokens before them and those of the largest system turn.
 
     Order is by turn, then role and text, nulls first.  Totals are summed within
     blocks of turn numbers and then over the blocks, so a conversation with very
     many turns spreads over tasks.
     """
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
+    given = F.col(tokens) if tokens else F.lit(None)
+    rows = turns.select("conv_id", "turn", given.cast("long").alias("tokens"), F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-(2 ** 62))).alias("block"))
-    rows = rows.withColumn("tokens", estimated_tokens(F.col("text")))
+    rows = rows.withColumn("tokens", F.coalesce("tokens", most_tokens(F.col("role"), F.col("text"))))
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (rows.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.sum("tokens").alias("t"))
+    system = F.coalesce(F.max("s").over(Window.partitionBy("conv_id")), F.lit(0))
+    blocks = (rows.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.sum("tokens").alias("t"),
+                                                   F.max(F.when(F.col("role") == "system", F.col("tokens"))).alias("s"))
               .select("conv_id", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n0"),
-                      F.coalesce(F.sum("t").over(earlier), F.lit(0)).alias("t0")))
+                      F.coalesce(F.sum("t").over(earlier), F.lit(0)).alias("t0"), system.alias("system")))
     inside = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
     return (rows.join(blocks, ["conv_id", "block"])
-            .select("conv_id", "role", "text", "tokens", (F.col("n0") + F.row_number().over(inside)).alias("seq"),
+            .select("conv_id", "role", "text", "tokens", "system", (F.col("n0") + F.row_number().over(inside)).alias("seq"),
                     (F.col("t0") + F.coalesce(F.sum("tokens").over(before), F.lit(0))).alias("before")))
 
 
-def training_windows(turns: DataFrame, budget: int = 2048, history: int = 2) -> DataFrame:
+def training_windows(turns: DataFrame, budget: int = 2048, history: int = 2, tokens: str | None = None) -> DataFrame:
     """One row per window: conv_id, span, formatted, parts.
 
     ``turns`` has conv_id, turn, role and text; null texts and roles count as
-    empty, repeated rows are turns of their own, other columns are ignored.  A
-    span takes the turns that begin within half the budget, whole; up to
-    ``history`` earlier turns of an eighth of the budget each, and the system
-    turn, are repeated before it.  ``parts`` tells for each turn in ``formatted``
-    where its head and its text begin, the text's length, whether it is repeated
-    and whether the loss covers it.
+    empty, repeated rows are turns of their own, other columns are ignored.
+    ``tokens`` names a column with each turn's tokens, marks included; without it
+    a turn counts by its bytes, which no byte-level vocabulary exceeds.
+
+    Three quarters of what the system turn leaves of the budget bound a span; a
+    turn that would cross the bound is a span of its own.  The system turn and
+    up to ``history`` earlier turns, as far as they fit, are repeated before it.
+    Turns stay whole, so a window exceeds the budget only where a single turn
+    does together with the system turn.  ``parts`` tells for each turn in
+    ``formatted`` where its head and its text begin, the text's length, whether
+    it is repeated and whether the loss covers it.
     """
-    numbered = stage(numbered_turns(turns).withColumn("span", F.floor(F.col("before") / (budget // 2))), "turns")
-    spans = numbered.groupBy("conv_id", "span").agg(F.min("seq").alias("first"))
+    bound = F.greatest(F.floor((budget - F.col("system")) * 3 / 4), F.lit(1))
+    begins, ends = F.floor(F.col("before") / bound), F.floor((F.col("before") + F.col("tokens") - 1) / bound)
+    numbered = stage(numbered_turns(turns, tokens)
+                     .withColumn("span", 2 * begins + F.when(ends > begins, 1).otherwise(0)), "turns")
+    spans = numbered.groupBy("conv_id", "span").agg(
+        F.min("seq").alias("first"), (budget - F.sum("tokens") - F.max("system")).alias("room"))
     system = (spans.filter("first > 1").withColumn("seq", F.lit(1).cast("long"))
               .join(numbered.filter("seq = 1 AND role = 'system'").drop("span"), ["conv_id", "seq"]))
-    wanted = spans.filter("first > 1").withColumn(
+    wanted = spans.filter("first > 1 AND room > 0").withColumn(
         "seq", F.explode(F.sequence(F.greatest(F.col("first") - history, F.lit(1)), F.col("first") - 1)))
+    latest = Window.partitionBy("conv_id", "span").orderBy(F.desc("seq"))
     past = (wanted.join(numbered.drop("span"), ["conv_id", "seq"])
-            .filter(~((F.col("seq") == 1) & (F.col("role") == "system")) & (F.col("tokens") <= budget // 8)))
+            .filter(~((F.col("seq") == 1) & (F.col("role") == "system")))
+            .withColumn("used", F.sum("tokens").over(latest)).filter("used <= room"))
     columns = ["conv_id", "span", "seq", "role", "text"]
     rows = (numbered.select(*columns, F.lit(False).alias("repeated"))
             .unionByName(system.select(*columns, F.lit(True).alias("repeated"))))
     if history:
         rows = rows.unionByName(past.select(*columns, F.lit(True).alias("repeated")))
-    head = F.concat(F.lit("<|turn|>"), escape(F.col("role")), F.lit("<|text|>"))
+    head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
     rows = rows.select("conv_id", "span", "seq", "role", "repeated", head.alias("head"),
                        escape(F.col("text")).alias("body"))
-    rows = rows.withColumn("piece", F.concat("head", "body", F.lit("<|end|>\n")))
+    rows = rows.withColumn("piece", F.concat("head", "body", F.lit(END)))
     so_far = Window.partitionBy("conv_id", "span").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     at = F.coalesce(F.sum(F.length("piece")).over(so_far), F.lit(0))
     part = F.struct("seq", F.col("at").alias("head"), (F.col("at") + F.length("head")).alias("start"),

@@ -195,6 +195,19 @@ def test_chat_windows_round_trip(spark):
         assert got[conv].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
 
 
+def test_chat_windows_keep_to_the_budget(spark):
+    """Made-up turns of which the longest just fits beside the system turn."""
+    rng = random.Random(5)
+    turns = [(c, i, "system" if i == 0 else "assistant" if i % 2 == 0 else "user", "ä?" * rng.randint(1, 40 if i == 0 else 110))
+             for c in range(20) for i in range(30)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    size = F.octet_length("formatted")
+    windows = chat.training_windows(df, budget=512).select(size.alias("n"), F.exists("parts", lambda p: p.repeated).alias("r"))
+    assert windows.agg(F.max("n")).first()[0] <= 512 and windows.filter("r").count() > 20
+    counted = chat.training_windows(df.withColumn("n", F.lit(100)), budget=512, tokens="n")
+    assert counted.agg(F.max(F.size("parts"))).first()[0] == 5
+
+
 def test_main_text():
     page = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a href=/>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>A  title</h1><p>It rained &amp; <b>pou</b>red"
