@@ -36,6 +36,13 @@ def most_tokens(role: Column, text: Column) -> Column:
     return F.octet_length(escape(role)) + F.octet_length(escape(text)) + len(TURN + TEXT + END)
 
 
+def matched(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Inner join on equal keys, where null equals null."""
+    other = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return left.join(other, same).drop(*(f"_{k}" for k in keys))
+
+
 def numbered_turns(turns: DataFrame, tokens: str | None = None) -> DataFrame:
     """Turns in order with their number, the tokens before them and those of the largest system turn.
 
@@ -56,7 +63,7 @@ def numbered_turns(turns: DataFrame, tokens: str | None = None) -> DataFrame:
                       F.coalesce(F.sum("t").over(earlier), F.lit(0)).alias("t0"), system.alias("system")))
     inside = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
-    return (rows.join(blocks, ["conv_id", "block"])
+    return (matched(rows, blocks, "conv_id", "block")
             .select("conv_id", "role", "text", "tokens", "system", (F.col("n0") + F.row_number().over(inside)).alias("seq"),
                     (F.col("t0") + F.coalesce(F.sum("tokens").over(before), F.lit(0))).alias("before")))
 
@@ -66,6 +73,7 @@ def training_windows(turns: DataFrame, budget: int = 2048, history: int = 2, tok
 
     ``turns`` has conv_id, turn, role and text; null texts and roles count as
     empty, repeated rows are turns of their own, other columns are ignored.
+    Turns without a conv_id form one conversation.
     ``tokens`` names a column with each turn's tokens, marks included; without it
     a turn counts by its bytes, which no byte-level vocabulary exceeds.
 
@@ -83,12 +91,11 @@ def training_windows(turns: DataFrame, budget: int = 2048, history: int = 2, tok
                      .withColumn("span", 2 * begins + F.when(ends > begins, 1).otherwise(0)), "turns")
     spans = numbered.groupBy("conv_id", "span").agg(
         F.min("seq").alias("first"), (budget - F.sum("tokens") - F.max("system")).alias("room"))
-    system = (spans.filter("first > 1").withColumn("seq", F.lit(1).cast("long"))
-              .join(numbered.filter("seq = 1 AND role = 'system'").drop("span"), ["conv_id", "seq"]))
+    system = matched(spans.filter("first > 1"), numbered.filter("seq = 1 AND role = 'system'").drop("span"), "conv_id")
     wanted = spans.filter("first > 1 AND room > 0").withColumn(
         "seq", F.explode(F.sequence(F.greatest(F.col("first") - history, F.lit(1)), F.col("first") - 1)))
     latest = Window.partitionBy("conv_id", "span").orderBy(F.desc("seq"))
-    past = (wanted.join(numbered.drop("span"), ["conv_id", "seq"])
+    past = (matched(wanted, numbered.drop("span"), "conv_id", "seq")
             .filter(~((F.col("seq") == 1) & (F.col("role") == "system")))
             .withColumn("used", F.sum("tokens").over(latest)).filter("used <= room"))
     columns = ["conv_id", "span", "seq", "role", "text"]
@@ -136,7 +143,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
     told = (turns.groupBy("conv_id")
             .agg(F.count("*").alias("n_turns"), joined(F.collect_list(line)).alias("all"),
                  joined(F.collect_list(F.when(F.col("loss"), loss))).alias("trained")))
-    return (told.join(sizes, "conv_id")
+    return (matched(told, sizes, "conv_id")
             .select("conv_id", "n_turns", F.sha2(F.col("all").cast("binary"), 256).alias("turns_sha256"),
                     F.length("trained").cast("long").alias("loss_chars"),
                     F.sha2(F.col("trained").cast("binary"), 256).alias("loss_sha256"), "formatted_chars"))
