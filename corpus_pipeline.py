@@ -6,7 +6,9 @@ with all their columns; the last returns the packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvial.llm.exact_dedup import exact_duplicates
@@ -19,13 +21,35 @@ from pluvial.session import run_dir
 from pluvial.sources.tables import read_table, stage, write_table
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not in ``dropped``.
+def row_key(docs: DataFrame) -> Callable[[Column], Column]:
+    """What names a document, given its text's digest: its doc_id, if each has one of its own.
+
+    Otherwise a hash of doc_id and digest, so that texts under one doc_id or
+    none are judged apart.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        return lambda digest: F.col("doc_id")
+    return lambda digest: F.xxhash64("doc_id", digest)
+
+
+def text_digest() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+
+
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Documents but those that ``find`` returns by doc_id; it is given documents whose doc_id names one text."""
+    key = row_key(docs)(text_digest())
+    return unlisted(docs.withColumn("_row", key), find(docs.withColumn("doc_id", key)).select(F.col("doc_id").alias("_row"))
+                    ).drop("_row")
+
+
+def unlisted(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows whose ``_row`` is not in ``dropped``.
 
     The identifiers are written first, so Spark knows their size and moves the
     documents only when the identifiers are too many to broadcast.
     """
-    return docs.join(stage(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    return rows.join(stage(dropped.select("_row"), "dropped"), "_row", "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,28 +61,29 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     network = train(docs)
     if network is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return without(docs, identify(docs, network).filter(F.col("lang_pred") == UNDETERMINED))
+    return without(docs, lambda rows: identify(rows, network).filter(F.col("lang_pred") == UNDETERMINED))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text; rows repeated under one doc_id are kept once."""
-    found = stage(exact_duplicates(docs, keep="max"), "copies")
-    kept = without(docs, found.filter(~F.col("kept")))
-    repeated = stage(found.filter("kept").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
-    if repeated.isEmpty():
-        return kept
-    return without(kept, repeated).unionByName(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns)
-                                               .dropDuplicates(["doc_id"]))
+    key = row_key(docs)
+    found = stage(exact_duplicates(docs, keep="max").withColumn("_row", key(F.col("text_sha256"))), "copies")
+    kept = unlisted(docs.withColumn("_row", key(text_digest())), found.filter(~F.col("kept")))
+    repeated = stage(found.filter("kept").groupBy("_row").count().filter("count > 1").select("_row"), "repeated")
+    if not repeated.isEmpty():
+        kept = unlisted(kept, repeated).unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*docs.columns)
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).filter("component_id <> doc_id"))
+    return without(docs, lambda rows: near_duplicates(rows).filter("component_id <> doc_id"))
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return without(docs, contamination(docs, read_table(spark, data_dir, "benchmark")).filter("contaminated"))
+    items = read_table(spark, data_dir, "benchmark")
+    return without(docs, lambda rows: contamination(rows, items).filter("contaminated"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

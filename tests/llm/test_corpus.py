@@ -278,3 +278,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark, empty):
 def test_unlabelled_texts_pass_the_language_stage(spark, docs, texts):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, t in enumerate(texts) if re.search(r"[^\W\d_]", t or "")]
+
+
+def test_texts_under_one_or_no_identifier_are_judged_apart(spark):
+    """Made-up documents of merged sources."""
+    rng = random.Random(6)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, b), (None, c), (None, c), (None, "12"), (1, "34"), (None, c + " end")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    for step in (corpus_pipeline.known_language, corpus_pipeline.distinct_texts, corpus_pipeline.distinct_content):
+        docs = step(spark, docs, "").localCheckpoint()
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in docs.collect()]
+    assert sorted(kept, key=str) == sorted([(2, a), (1, b), (None, c)], key=str)
