@@ -6,10 +6,10 @@ part by merging the stream in prefix order, and that of its right part by
 merging the one in suffix order; both sides advance in lockstep, with no hash
 table.  Extension counts, of phrases one word longer, come the same way.
 
-Counting comes in two passes.  The first counts word pairs by hash and keeps
-a bit map of those that can be frequent.  The second counts only phrases all of
-whose pairs are in that map, in their own words, so a false hit costs a row and
-changes no count.
+Frequent phrases are found by length.  Runs of one, two, three and four words
+are counted by hash, each only where both shorter runs in it are frequent; a bit
+map remembers what is.  A last pass counts the runs in the map by their words, so
+a false hit costs a row and changes no count.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pluvial.llm.shingles import mixed
 from pluvial.sources.tables import read_table, stage
 
 #: Bytes of text counted at once; longer texts are cut where phrases end anyway.
-CHUNK = 2 << 20
-#: Bits of the map of frequent pairs (32 MB).  A fuller map lets more rare phrases through to be counted.
+CHUNK = 1 << 20
+#: Bits of the map of frequent runs (32 MB).  A fuller map lets more rare phrases through to be counted.
 MAP_BITS = 28
 MOST_WORDS = 4
 
@@ -74,13 +74,14 @@ class Words:
         power = np.cumprod(np.full(sizes.max(), _BASE))
         return np.add.reduceat(_CODE[b[_CODE[b] > 0]] * power[place], first)
 
-    def longer(self, runs: np.ndarray, n: int) -> np.ndarray:
-        """Hashes of the runs of ``n`` words from those of ``n - 1``."""
-        return mixed(runs[:max(0, len(self.hash) - n + 1)] * _FACTOR + self.hash[n - 1:])
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of two words in a row, and whether both stand in one piece."""
-        return self.longer(self.hash, 2), self.piece[:-1] == self.piece[1:]
+    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one, two and more words: the hash of the run from each word on, and whether it stands in one piece."""
+        runs = self.hash
+        for n in range(1, MOST_WORDS + 1):
+            last = max(0, len(self.hash) - n + 1)
+            if n > 1:
+                runs = mixed(runs[:last] * _FACTOR + self.hash[n - 1:])
+            yield runs, self.piece[:last] == self.piece[n - 1:][:last]
 
     def phrases(self, first: np.ndarray, n: int) -> list[bytes]:
         """The ``n`` words from each of ``first`` on, with one space between them."""
@@ -102,23 +103,39 @@ def words_of(batches) -> Iterator[Words]:
         yield Words(held)
 
 
-def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """Bit map of the hashes of all word pairs with ``least`` places or more; others may fall on the same bits."""
-    import pyarrow as pa
+def on_map(runs: np.ndarray, known: np.ndarray) -> np.ndarray:
+    bit = runs >> np.uint64(64 - MAP_BITS)
+    return known[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
 
-    def count(batches) -> Iterator[pa.RecordBatch]:
-        for words in words_of(batches):
-            runs, together = words.pairs()
-            pairs, n = np.unique(runs[together], return_counts=True)
-            yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(n.astype(np.int32))], ["pair", "n"])
 
-    found = (docs.mapInArrow(count, "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") >= least).select(F.shiftrightunsigned("pair", 64 - MAP_BITS).alias("bit"))
-             .groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))
-             .toArrow())  # at most 2 ** (MAP_BITS - 6) rows
-    bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
-    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return bits.view(np.uint64)
+def frequent_runs(docs: DataFrame, least: int) -> np.ndarray:
+    """Bit map of the hashes of all runs of words with ``least`` places or more; others may fall on the same bits."""
+    import pyarrow as pa
+
+    known = np.zeros(1 << (MAP_BITS - 6), np.uint64)
+    for length in range(1, MOST_WORDS + 1):
+        shared = docs.sparkSession.sparkContext.broadcast(known)
+
+        def count(batches, length=length, shared=shared) -> Iterator[pa.RecordBatch]:
+            for words in words_of(batches):
+                likely = None
+                for n, (runs, together) in enumerate(words.runs(), 1):
+                    if n == length:
+                        found, times = np.unique(runs[together if n == 1 else together & likely], return_counts=True)
+                        yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(times)], ["run", "n"])
+                        break
+                    if n == length - 1:
+                        inside = on_map(runs, shared.value)
+                        likely = inside[:-1] & inside[1:]
+
+        bits = (docs.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+                .filter(F.col("n") >= least).select(F.shiftrightunsigned("run", 64 - MAP_BITS).alias("bit"))
+                .groupBy(F.shiftright("bit", 6).alias("at"))
+                .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))
+                .toArrow())  # at most 2 ** (MAP_BITS - 6) rows
+        known[bits["at"].to_numpy()] |= bits["bits"].to_numpy().view(np.uint64)
+        shared.unpersist()
+    return known
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -129,7 +146,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """
     import pyarrow as pa
 
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, least))
 
     def rows(langs, phrases: list, words: int, n: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
@@ -140,15 +157,8 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
         for words in words_of(batches):
             totals = np.bincount(words.lang, minlength=len(words.langs))
             yield rows(words.langs, [None] * len(totals), 0, totals)
-            runs, likely = words.hash, np.ones(len(words.hash), bool)
-            bit, together = words.pairs()
-            bit >>= np.uint64(64 - MAP_BITS)
-            frequent = together & (known[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0)
-            for n in range(1, MOST_WORDS + 1):
-                if n > 1:  # a phrase is frequent only if all its pairs are
-                    runs = words.longer(runs, n)
-                    likely = likely[:len(runs)] & frequent[n - 2:]
-                at = np.flatnonzero(likely)
+            for n, (runs, together) in enumerate(words.runs(), 1):
+                at = np.flatnonzero(together & on_map(runs, known))
                 _, first, times = np.unique(runs[at], return_index=True, return_counts=True)
                 first = at[first]
                 yield rows(words.langs[words.lang[first]], words.phrases(first, n), n, times)
