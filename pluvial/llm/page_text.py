@@ -55,8 +55,11 @@ MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 MOSTLY_LINKS = 0.4
+#: Lengths in bytes, as scripts with fewer letters a word use more bytes a letter.
 SHORT, LONG = 60, 200
-FEW_STOP_WORDS, MANY_STOP_WORDS = 0.12, 0.25
+#: Shares of stop words in a block's words, and in a page's words where its language is among those of the list.
+FEW_STOP_WORDS, MANY_STOP_WORDS, KNOWN_LANGUAGE = 0.12, 0.25, 0.08
+SENTENCE_ENDS = tuple(".!?…。！？।؟")
 
 
 def tags_of(page: str) -> list[tuple[int, int, str, bool, str]]:
@@ -144,7 +147,9 @@ def blocks_of(page: str) -> list[tuple[str, float, bool]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             links = " ".join(html.unescape("".join(linked)).split())
-            out.append((text, len(links) / len(text), in_article))
+            # In an article, a sentence may be mostly a link; a list of links has no words around them.
+            told = in_article and text.endswith(SENTENCE_ENDS) and letters(text) > letters(links)
+            out.append((text, 0 if told else len(links) / len(text), in_article))
         pieces.clear()
         linked.clear()
 
@@ -185,18 +190,32 @@ def blocks_of(page: str) -> list[tuple[str, float, bool]]:
     return out
 
 
-def label(text: str, links: float, in_article: bool) -> bool | None:
-    """First pass: True for main text, False for the rest, None if the block is too short to tell.
+def letters(text: str) -> int:
+    return sum(map(str.isalpha, text))
 
-    A long text with few stop words is a list or a notice, unless it stands in an article.
+
+def stop_words(text: str) -> tuple[int, int]:
+    """How many words of a text are stop words, and how many it has."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words), len(words)
+
+
+def label(text: str, links: float, in_article: bool, known_language: bool) -> bool | None:
+    """First pass: True for main text, False for the rest, None if the block alone does not tell.
+
+    A long text with few stop words can be a list or a notice, so its neighbours
+    decide, unless it stands in an article or the list lacks the page's language.
+    There, whole sentences count double instead.
     """
     if links > MOSTLY_LINKS:
         return False
-    words = text.lower().split()
-    stops = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
-    if stops >= MANY_STOP_WORDS and len(text) >= SHORT or stops >= FEW_STOP_WORDS and len(text) >= LONG:
+    stops, words = stop_words(text)
+    size = len(text.encode())
+    if not known_language and text.endswith(SENTENCE_ENDS):
+        size *= 2
+    if stops >= MANY_STOP_WORDS * words and size >= SHORT:
         return True
-    return None if len(text) < LONG else in_article
+    return True if size >= LONG and (stops >= FEW_STOP_WORDS * words or in_article or not known_language) else None
 
 
 def settled(labels: list[bool | None], in_article: bool, alone: bool) -> list[bool]:
@@ -232,7 +251,8 @@ def main_text(page: str) -> str:
     line beside an article does not pass for a part of it.
     """
     blocks = blocks_of(page)
-    first = [label(*b) for b in blocks]
+    stops, words = map(sum, zip((0, 0), *(stop_words(text) for text, links, _ in blocks if links <= MOSTLY_LINKS)))
+    first = [label(*b, stops >= KNOWN_LANGUAGE * words) for b in blocks]
     marked = any(b[2] for b in blocks)
     good = {}
     for side in (True, False):

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvial.llm.batches import batches_of, rows_of
-from pluvial.llm.files import new_name, open_folder
+from pluvial.llm.files import new_name, one_task_each, open_folder
 from pluvial.llm.packing import CAPACITY, packed_sequences
-from pluvial.llm.vocabulary import default_path
+from pluvial.llm.vocabulary import default_path, read_vocabulary
 from pluvial.session import run_dir
 from pluvial.sources.tables import read_table, stage
 
@@ -28,6 +28,8 @@ SHARD_SEQUENCES = 8192
 #: Two bytes hold every id of the vocabularies in use, and an id that pads.
 DTYPE, PAD = "<u2", 65535
 ROUNDS = 4
+#: Tasks that write shards; beyond that, a task writes several shards one after the other.
+MOST_WRITERS = 10_000
 
 
 def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -54,7 +56,13 @@ def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Packed sequences: run, number within the run, n_tokens, ids as two-byte numbers."""
+    """Packed sequences: run, number within the run, n_tokens, ids as two-byte numbers.
+
+    A vocabulary with larger ids is an error.
+    """
+    if max(read_vocabulary(path)[0].values()) >= PAD:
+        raise ValueError(f"{path} has token ids of {PAD} or more, which two bytes cannot hold")
+
     def rows(batches):
         for number, pieces in packed_sequences(batches, path, capacity):
             ids = np.concatenate([p[2] for p in pieces]).astype(DTYPE)
@@ -114,7 +122,7 @@ def write_shards(sequences: DataFrame, folder: str, key: int, capacity: int = CA
               .select((F.col("before") + F.col("number")).alias("place"), "ids")
               .mapInPandas(place, "slot long, shard long, ids binary"))
     shards = max(1, -(-size // shard_sequences))
-    written = (placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot").select("slot", "ids")
+    written = (placed.repartitionByRange(min(shards, MOST_WRITERS), "shard").sortWithinPartitions("slot").select("slot", "ids")
                .mapInArrow(lambda batches: batches_of(write(batches), manifest),
                            "shard long, file string, first_slot long, n_sequences long"))
     return stage(written, "shard-manifest")
@@ -139,7 +147,7 @@ def read_sequences(manifest: DataFrame, folder: str, capacity: int = CAPACITY, s
 
     names = ("slot", "shard", "byte_offset", "n_tokens", "ids_crc32")
     wanted = manifest.filter(F.col("first_slot") + F.col("n_sequences") > start)
-    return (wanted.select("shard", "file", "first_slot", "n_sequences").repartition("shard")
+    return (one_task_each(wanted.select("shard", "file", "first_slot", "n_sequences"))
             .mapInArrow(lambda batches: batches_of(read(batches), [(n, "int64") for n in names]),
                         ", ".join(f"{n} long" for n in names)))
 

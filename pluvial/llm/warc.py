@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvial.llm.files import new_name, open_folder
+from pluvial.llm.batches import batches_of, rows_of
+from pluvial.llm.files import new_name, one_task_each, open_folder
 from pluvial.session import run_dir
 from pluvial.sources.tables import read_table, stage
 
@@ -47,12 +48,16 @@ def record(page_id, url, payload: bytes, digest: str, refers_to, date: str) -> b
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """Pages with payload and digest, and the first page of an equal payload where that is another."""
+    """Pages with payload and digest, and the first page of an equal payload where that is another.
+
+    Pages without a page_id are stored whole.  The shared payloads are written
+    first, so the join can split a payload that very many pages have.
+    """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     shared = (rows.filter(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy("digest")
               .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    return (rows.join(shared, "digest", "left")
+    return (rows.join(stage(shared, "shared-payloads"), "digest", "left")
             .select("page_id", "url", "payload", "digest",
                     F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")))
 
@@ -61,16 +66,15 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write page records (see ``revisits``) as archives; returns the manifest: file, records.
 
     A failed attempt's file is never named in the manifest.  A null url is
-    written as a URN; an empty partition writes no file.
+    written as a URN, a null page_id as an empty one; an empty partition writes no file.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches) -> Iterator[tuple]:
         import zstandard
 
         fs, base = open_folder(folder)
-        records = (record(p.page_id, p.url, p.payload, p.digest, None if pd.isna(p.refers_to) else int(p.refers_to), date)
-                   for batch in batches for p in batch.itertuples(index=False))
+        records = (record("" if page is None else page, *rest, date) for page, *rest in rows_of(batches))
         sample, size = [], 0
         for r in records:
             sample.append(r)
@@ -97,11 +101,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 sink.write(squeeze(r))
                 done[-1][1] += 1
         sink.close()
-        yield pd.DataFrame(done, columns=["file", "records"])
+        yield from map(tuple, done)
 
     fs, base = open_folder(folder)
     fs.create_dir(base, recursive=True)
-    return stage(pages.mapInPandas(write, "file string, records long"), "archive-manifest")
+    written = (pages.select("page_id", "url", "payload", "digest", "refers_to")
+               .mapInArrow(lambda batches: batches_of(write(batches), [("file", "string"), ("records", "int64")]),
+                           "file string, records long"))
+    return stage(written, "archive-manifest")
 
 
 def parse_archive(source) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
@@ -138,8 +145,9 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
     Digest and length of a response are computed from what was read; a revisit
     has those its record states, and no html.
     """
-    def page(named: str) -> int:
-        return int(named.removeprefix("<urn:page:").rstrip(">"))
+    def page(named: str) -> int | None:
+        number = named.removeprefix("<urn:page:").rstrip(">")
+        return int(number) if number else None
 
     def read(batches):
         fs, base = open_folder(folder)
@@ -162,12 +170,12 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
 
     def frame(rows):
         out = pd.DataFrame(rows, columns=names)
-        return out.astype({"refers_to": "Int64"})
+        return out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     schema = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
               "url string, html string")
     names = [c.split()[0] for c in schema.split(", ")]
-    return manifest.select("file").repartition("file").mapInPandas(read, schema)
+    return one_task_each(manifest.select("file")).mapInPandas(read, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import corpus_pipeline
 from pluvial.llm import (chat, exact_dedup, language, near_duplicates, packing, page_text, phrase_index, shards,
                          token_counts, vocabulary, warc)
 from pluvial.session import run_dir
+from pluvial.sources.tables import stage
 
 SCHEMA = "doc_id long, text string, lang string, kept string, id string"
 WORDS = "the of and rain fell over hills near a river while people walked home with their dogs in the evening".split()
@@ -173,6 +174,11 @@ def test_training_order_resumes_at_any_slot(spark, docs):
     assert [r.slot for r in whole] == list(range(sequences.count()))
     assert sum(r.n_tokens for r in whole) == sequences.agg(F.sum("n_tokens")).first()[0]
     assert shards.read_sequences(manifest, folder, 256, start=21).orderBy("slot").collect() == whole[21:]
+    # Each slot holds the sequence that the permutation sends there.
+    staged = sequences.orderBy("run", "number").collect()
+    for slot, r in zip(shards.permuted(np.arange(len(staged)), len(staged), 5), staged, strict=True):
+        ids = np.frombuffer(r.ids, shards.DTYPE).astype("<u4")
+        assert (whole[slot].n_tokens, whole[slot].ids_crc32) == (r.n_tokens, zlib.crc32(ids.tobytes()))
 
 
 def test_chat_windows_round_trip(spark):
@@ -234,6 +240,28 @@ def test_article_elements_are_one_hint_among_others():
     assert page_text.main_text(f"<form><h1>Two cities</h1><p>{story}</p></form>") == f"Two cities\n\n{story}"
 
 
+RUSSIAN = ("Река поднялась за ночь на три метра, и жители нижних улиц перенесли вещи на верхние этажи. К утру вода начала "
+           "спадать, но мост остался закрыт до вечера, пока его осматривали инженеры.")
+PORTUGUESE = ("Durante a noite choveu sem parar nas serras, e muitos moradores deixaram suas casas antes do amanhecer. Ninguém "
+              "ficou ferido, disse o prefeito, mas duas pontes continuam fechadas e faltam barcos.")
+CHINESE = "昨夜大雨不停，河水上涨三米，住在低处的居民连夜把家具搬到楼上。今天早晨水位开始下降，但是大桥仍然关闭，工程师正在检查桥墩。学校明天恢复上课，市长感谢所有志愿者。"
+
+
+@pytest.mark.parametrize("story", [RUSSIAN, PORTUGUESE, CHINESE])
+def test_stories_in_languages_without_listed_stop_words(story):
+    """Made-up pages without an article element."""
+    links = "<div><a href=1>one</a> <a href=2>two</a> <a href=3>three</a></div>"
+    page = f"<body>{links}<div><p>{story}</p><p>{story[::-1]}</p></div>{links}</body>"
+    assert page_text.main_text(page) == f"{story}\n\n{story[::-1]}"
+
+
+def test_a_sentence_in_an_article_may_be_mostly_a_link():
+    story = " ".join(["It was the best of times and it was the worst of times for the people by the river."] * 3)
+    page = (f"<article><p>{story}</p><p>See <a href=1>the full report of the committee on rivers</a>.</p><p>{story}</p>"
+            "<p>Tags: <a href=2>rivers</a>, <a href=3>committees</a></p></article>")
+    assert page_text.main_text(page) == f"{story}\n\nSee the full report of the committee on rivers.\n\n{story}"
+
+
 def test_furniture_ends_where_its_element_does():
     """Made-up pages with end tags left out and with class names that only speak of furniture."""
     story = " ".join(["It was the best of times and it was the worst of times for the people by the river."] * 3)
@@ -248,16 +276,19 @@ def test_furniture_ends_where_its_element_does():
 
 def test_archives_give_pages_back(spark):
     body = "<p>same page</p>" * 20
-    rows = [(5, "http://a/ b\n", body), (2, None, body), (9, "u", body), (3, "u", "short"), (4, "u", "short"), (7, "u", None)]
+    rows = [(5, "http://a/ b\n", body), (2, None, body), (9, "u", body), (3, "u", "short"), (4, "u", "short"), (7, "u", None), (None, "u", body)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     folder = run_dir(spark, "test-archives")
-    got = {r.page_id: r for r in warc.read_archives(warc.write_archives(warc.revisits(pages), folder), folder).collect()}
+    manifest = warc.write_archives(warc.revisits(pages).repartition(4), folder)
+    read = warc.read_archives(manifest, folder)
+    assert read.select(F.spark_partition_id()).distinct().count() == manifest.count() > 1
+    got = {r.page_id: r for r in read.collect()}
     assert len(got) == len(rows)
     for page, _, text in rows:
         payload = (text or "").encode()
         assert got[page].payload_bytes == len(payload)
         assert got[page].payload_digest == hashlib.sha256(payload).hexdigest()
-        assert got[page].refers_to == (2 if text == body and page != 2 else None)
+        assert got[page].refers_to == (2 if text == body and page not in (2, None) else None)
         assert got[page].html == (None if got[page].refers_to else text or "")
 
 
@@ -276,17 +307,35 @@ def test_languages_are_told_apart_on_held_out_texts(spark, empty):
 
 
 def test_unlabelled_texts_pass_the_language_stage(spark, docs, texts):
-    kept = corpus_pipeline.known_language(spark, docs, "")
+    kept = corpus_pipeline.wanted_language(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, t in enumerate(texts) if re.search(r"[^\W\d_]", t or "")]
 
 
+def test_pipeline_keeps_one_clean_english_text_of_each_kind(spark):
+    """Made-up documents of which each stage has some to drop."""
+    rng = random.Random(9)
+    german = "das haus ist am fluss und es hat die ganze nacht geregnet aber niemand war dort".split()
+    rows = [(i, prose(rng, 80), "en") for i in range(40)]
+    rows += [(100 + i, " ".join(rng.choices(german, k=80)), "de") for i in range(40)]
+    passage = prose(rng, 20)
+    rows += [(200, rows[0][1], "en"), (201, rows[1][1] + " end", "en"), (202, f"{rows[2][1]} {passage}", None), (203, None, "en")]
+    folder = run_dir(spark, "test-pipeline")
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([("b", passage)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, folder)
+    assert {r.doc_id for r in packed.collect()} == {*range(1, 40), 200}
+    with pytest.raises(ValueError, match="no labelled text in xx"):
+        docs = spark.read.parquet(f"{folder}/documents.parquet")
+        corpus_pipeline.wanted_language(spark, docs, "", ["xx"])
+
+
 def test_texts_under_one_or_no_identifier_are_judged_apart(spark):
     """Made-up documents of merged sources."""
     rng = random.Random(6)
     a, b, c = (prose(rng, 60) for _ in range(3))
     rows = [(1, a), (1, b), (1, b), (2, a), (None, b), (None, c), (None, c), (None, "12"), (1, "34"), (None, c + " end")]
     docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
-    for step in (corpus_pipeline.known_language, corpus_pipeline.distinct_texts, corpus_pipeline.distinct_content):
-        docs = step(spark, docs, "").localCheckpoint()
+    for step in (corpus_pipeline.wanted_language, corpus_pipeline.distinct_texts, corpus_pipeline.distinct_content):
+        docs = stage(step(spark, docs, ""), "kept")
     kept = [(r.doc_id, r.text.removesuffix(" end")) for r in docs.collect()]
     assert sorted(kept, key=str) == sorted([(2, a), (1, b), (None, c)], key=str)
