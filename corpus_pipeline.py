@@ -6,7 +6,7 @@ with all their columns; the last returns the packed pieces.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,16 +52,21 @@ def unlisted(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     return rows.join(stage(dropped.select("_row"), "dropped"), "_row", "left_anti")
 
 
-def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts whose language cannot be told: null ones and those without letters.
+def wanted_language(spark: SparkSession, docs: DataFrame, data_dir: str,
+                    languages: Collection[str] = ("en",)) -> DataFrame:
+    """Keep texts in the given languages; null texts and those without letters have none.
 
-    A weak score alone drops nothing, as short or mixed texts in a known language have one too.
-    Without labelled texts to learn from, every text with letters stays.
+    A text goes only if another language is more likely than all others together,
+    so short and mixed ones stay.  Without given languages, or without labelled
+    texts to learn from, every text with letters stays.
     """
-    network = train(docs)
+    network = train(docs) if languages else None
     if network is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return without(docs, lambda rows: identify(rows, network).filter(F.col("lang_pred") == UNDETERMINED))
+    if not set(languages) & set(network.languages):
+        raise ValueError(f"no labelled text in {', '.join(languages)} to learn from")
+    other = ~F.col("lang_pred").isin(*languages) & (F.col("score") > 0.5)
+    return without(docs, lambda rows: identify(rows, network).filter(other | (F.col("lang_pred") == UNDETERMINED)))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -91,7 +96,7 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pack(docs, default_path())
 
 
-STAGES = [("language", known_language), ("exact duplicates", distinct_texts), ("near duplicates", distinct_content),
+STAGES = [("language", wanted_language), ("exact duplicates", distinct_texts), ("near duplicates", distinct_content),
           ("benchmark passages", unseen_benchmarks), ("packing", packed)]
 
 
