@@ -3,14 +3,14 @@
 The fit is damped Newton-Raphson on the log-likelihood with a vanishing
 ridge (``RIDGE``) on the standardised coefficients.  Each iteration is one
 pass over the cached training design: every task turns its Arrow batches into numpy blocks and sums,
-per scope and per trial step length, the log-likelihood, the gradient and the
-Hessian's upper triangle; Spark adds those partial sums up by scope
+per scope, the log-likelihood of every trial step length, and the gradient and the
+Hessian's upper triangle of the full step; Spark adds those partial sums up by scope
 (``Summarizer.sum``).  Partial sums are taken inside each task, so a scope
 holding a third of all rows costs no more than any other and never meets in
-one task.  Only per-scope totals (1 + 22 + 253 numbers per step length) reach
+one task.  Only per-scope totals (8 + 22 + 253 numbers) reach
 the driver, where a 22 x 22 system is solved per scope and the best step
 length kept: the same split of work as MLlib's optimiser, but every scope
-advances in the same pass and the line search costs no extra pass.
+advances in the same pass, and only a shortened step costs an extra one.
 
 Features are standardised with the scope's training mean and sample standard
 deviation, and coefficients are reported on that scale.  A constant feature is
@@ -109,13 +109,14 @@ def _join_model(df: DataFrame, table: DataFrame, by: str, n_scopes: int) -> Data
 def fit(train: DataFrame, by: str = "scope", label: str = "label",
         categoricals: Sequence[str] = spec.CATEGORICALS,
         numerics: Sequence[str] = spec.NUMERIC_FEATURES,
-        max_iter: int = 50, tol: float = 1e-9, require_all: bool = True) -> ScopedLogisticModel:
+        max_iter: int = 50, tol: float = 1e-9, require_all: bool = True,
+        expected: Sequence[str] = ()) -> ScopedLogisticModel:
     """Fit one maximum-likelihood logistic regression per value of ``by``.
 
     ``train`` holds only training rows, ``label`` is 0.0 or 1.0.  Dictionaries
     and standardisation come from those rows.  A scope without both classes is
     an error when ``require_all`` is true, else it is left unfitted and listed
-    in ``unfitted``.
+    in ``unfitted``; so is a scope of ``expected`` that has no rows.
     """
     spark = train.sparkSession
     categoricals, numerics = tuple(categoricals), tuple(numerics)
@@ -158,6 +159,7 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
         # standardising it would turn rounding noise into a feature.
         stds = [0.0 if sd <= CONSTANT_RTOL * max(1.0, abs(m)) else sd for m, sd in zip(means, stds)]
         info[r["scope"]] = (n, n_yes, means, stds)
+    unfitted |= {s: "no training rows" for s in expected if s not in info and s not in unfitted}
     if unfitted and require_all:
         raise ModelFitError("cannot fit a model: " + "; ".join(f"{s!r}: {m}" for s, m in unfitted.items()))
     if not info:
@@ -182,13 +184,16 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
     penalty = np.full(d + 1, RIDGE)
     penalty[0] = 0.0
 
-    def penalised(w: np.ndarray, result: tuple) -> tuple:
-        ll, g, h = result
-        return ll - 0.5 * float(np.sum(penalty * w * w)), g - penalty * w, h + np.diag(penalty)
+    def cost(w: np.ndarray) -> float:
+        return 0.5 * float(np.sum(penalty * w * w))
+
+    def state_at(w: np.ndarray, sums: tuple) -> tuple:
+        lls, ((g, h), *_) = sums
+        return float(lls[0]) - cost(w), g - penalty * w, h + np.diag(penalty)
 
     try:
-        first = _newton_sums(design, {s: [coef[s]] for s in fit_scopes}, d)
-        state = {s: penalised(coef[s], v[0]) for s, v in first.items()}
+        first = newton_sums(design, {s: [coef[s]] for s in fit_scopes}, d)
+        state = {s: state_at(coef[s], v) for s, v in first.items()}
         active = set(fit_scopes)
         for _ in range(max_iter):
             if not active:
@@ -198,23 +203,28 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
                 _, g, h = state[s]
                 steps[s] = _newton_step(g, h)
                 candidates[s] = [coef[s] + t * steps[s] for t in STEP_LENGTHS]
-            raw = _newton_sums(design, candidates, d)
+            raw = newton_sums(design, candidates, d)
+            shortened = {}
             for s in list(active):
                 iterations[s] += 1
                 ll_now = state[s][0]
-                results = [penalised(w, r) for w, r in zip(candidates[s], raw[s])]
-                best = max(range(len(STEP_LENGTHS)), key=lambda k: results[k][0])
-                if results[best][0] < ll_now:
+                reached = [float(ll) - cost(w) for w, ll in zip(candidates[s], raw[s][0])]
+                best = int(np.argmax(reached))
+                if reached[best] < ll_now:
                     active.discard(s)  # no step length improves: at the optimum
                     continue
                 coef[s] = candidates[s][best]
-                state[s] = results[best]
                 moved = STEP_LENGTHS[best] * np.max(np.abs(steps[s]))
-                gain = state[s][0] - ll_now
                 # Stop when the step or the objective's gain is negligible.
                 if moved < tol * max(1.0, float(np.max(np.abs(coef[s])))) \
-                        or gain < LL_TOL * max(1.0, abs(ll_now)):
+                        or reached[best] - ll_now < LL_TOL * max(1.0, abs(ll_now)):
                     active.discard(s)
+                elif best:
+                    shortened[s] = [coef[s]]
+                else:
+                    state[s] = state_at(coef[s], raw[s])
+            if shortened:  # the slopes were taken at the full step
+                state |= {s: state_at(coef[s], v) for s, v in newton_sums(design, shortened, d).items()}
     finally:
         design.unpersist()
 
@@ -260,56 +270,54 @@ def _dict_frame(spark: SparkSession, rows: list) -> DataFrame:
                                    r["category_index"]) for r in rows], schema)
 
 
-def _partial_sums(candidates: dict[str, list[np.ndarray]], d: int):
-    """Per-partition function: log-likelihood, gradient and Hessian at every candidate.
+def _partial_sums(candidates: dict[str, list[np.ndarray]], d: int, points: int):
+    """Per-partition function: log-likelihood of every candidate, gradient and Hessian of the first ``points``.
 
-    Works on Arrow batches with numpy and yields one partial sum per scope and
-    candidate for the whole partition; Spark adds the partials up.
+    Works on Arrow batches with numpy and yields one partial sum per scope for
+    the whole partition; Spark adds the partials up.
     """
     z_cols = [f"z{i}" for i in range(d)]
     upper = np.triu_indices(d + 1)
+    columns = {s: np.column_stack(ws) for s, ws in candidates.items()}
 
     def run(batches):
-        acc: dict[tuple[str, int], np.ndarray] = {}
+        acc: dict[str, np.ndarray] = {}
         for pdf in batches:
             for scope, part in pdf.groupby("scope", sort=False):
-                ws = candidates.get(scope)
-                if ws is None:
+                if scope not in columns:
                     continue
                 x = np.empty((len(part), d + 1))
                 x[:, 0] = 1.0
                 x[:, 1:] = part[z_cols].to_numpy(dtype=float)
                 y = part["label"].to_numpy(dtype=float)
-                for k, w in enumerate(ws):
-                    eta = x @ w
-                    p = 0.5 * (1.0 + np.tanh(0.5 * eta))
-                    ll = float(np.sum(y * eta - np.logaddexp(0.0, eta)))
-                    g = x.T @ (y - p)
-                    h = (x * (p * (1.0 - p))[:, None]).T @ x
-                    v = np.concatenate([[ll], g, h[upper]])
-                    key = (scope, k)
-                    acc[key] = acc[key] + v if key in acc else v
+                eta = x @ columns[scope]
+                sums = [y @ eta - np.logaddexp(0.0, eta).sum(axis=0)]
+                for k in range(min(points, eta.shape[1])):
+                    p = 0.5 * (1.0 + np.tanh(0.5 * eta[:, k]))
+                    sums += [x.T @ (y - p), ((x * (p * (1.0 - p))[:, None]).T @ x)[upper]]
+                acc[scope] = acc.get(scope, 0.0) + np.concatenate(sums)
         if acc:
-            yield pd.DataFrame({"scope": [k[0] for k in acc], "k": [k[1] for k in acc],
-                                "v": [v.tolist() for v in acc.values()]})
+            yield pd.DataFrame({"scope": list(acc), "v": [v.tolist() for v in acc.values()]})
 
     return run
 
 
-def _newton_sums(design: DataFrame, candidates: dict[str, list[np.ndarray]], d: int):
-    """One pass over the design: (log-likelihood, gradient, Hessian) per scope and candidate."""
-    parts = design.mapInPandas(_partial_sums(candidates, d), "scope string, k int, v array<double>")
-    totals = parts.withColumn("v", array_to_vector("v")).groupBy("scope", "k") \
-        .agg(Summarizer.sum(F.col("v")).alias("v")).collect()
+def newton_sums(design: DataFrame, candidates: dict[str, list[np.ndarray]], d: int,
+                points: int = 1) -> dict[str, tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
+    """One pass over the design: per scope every candidate's log-likelihood, and the first ones' gradient and Hessian."""
+    parts = design.mapInPandas(_partial_sums(candidates, d, points), "scope string, v array<double>")
+    totals = parts.withColumn("v", array_to_vector("v")).groupBy("scope").agg(Summarizer.sum(F.col("v")).alias("v")).collect()
     upper = np.triu_indices(d + 1)
-    out: dict[str, list] = {s: [None] * len(ws) for s, ws in candidates.items()}
+    out = {}
     for row in totals:
-        v = row["v"].toArray()
-        g = v[1:d + 2]
-        h = np.zeros((d + 1, d + 1))
-        h[upper] = v[d + 2:]
-        h = h + np.triu(h, 1).T
-        out[row["scope"]][row["k"]] = (float(v[0]), g, h)
+        n = len(candidates[row["scope"]])
+        lls, rest = np.split(row["v"].toArray(), [n])
+        slopes = []
+        for part in np.split(rest, min(points, n)):
+            h = np.zeros((d + 1, d + 1))
+            h[upper] = part[d + 1:]
+            slopes.append((part[:d + 1], h + np.triu(h, 1).T))
+        out[row["scope"]] = lls, slopes
     return out
 
 

@@ -265,27 +265,26 @@ def batch_rain_scoring(spark: SparkSession, data_dir: str, output: str | None =
     return write_table(scored, output or run_dir(spark, "batch_rain_scoring"))
 
 
-def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Five-fold cross-validation of the national model by key hash; AUC per fold.
+def out_of_fold_scores(labelled: DataFrame, folds: int = 5) -> DataFrame:
+    """Labelled rows with the probability of a model that never saw their fold; ``scope`` is the fold.
 
-    Every fold's model is fitted in the same optimiser passes: each labelled
-    row is repeated once for each fold it trains (four of five), tagged with
-    that fold as its scope.
+    Folds go by key hash.  Every fold's model is fitted in the same optimiser
+    passes: each row is repeated once for each fold it trains, tagged with that
+    fold as its scope.
     """
-    rows = prepare(spark, data_dir).where(F.col("label").isNotNull())
-    with_fold = rows.withColumn("fold", (row_hash(rows) % folds).cast("int"))
-    with_fold = stage(with_fold, "cv_rows")
-    others = F.filter(F.array(*[F.lit(str(k)) for k in range(folds)]),
-                      lambda k: k != F.col("fold").cast("string"))
-    train = training_rows(with_fold.withColumn("in_training", F.lit(True))) \
-        .withColumn("scope", F.explode(others))
-    model = logistic.fit(train, by="scope")
-    held = with_fold.withColumn("scope", F.col("fold").cast("string"))
-    scored = logistic.score(model, held)
+    names = [str(k) for k in range(folds)]
+    rows = stage(labelled.withColumn("scope", (row_hash(labelled) % folds).cast("string")), "fold_rows")
+    others = F.filter(F.array(*map(F.lit, names)), lambda k: k != F.col("scope"))
+    model = logistic.fit(rows.withColumn("scope", F.explode(others)), by="scope", expected=names)
+    return logistic.score(model, rows)
+
+
+def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Five-fold cross-validation of the national model by key hash; AUC per fold."""
+    scored = out_of_fold_scores(prepare(spark, data_dir).where(F.col("label").isNotNull()), folds)
     auc = exact_auc(scored, by=["scope"])
-    sizes = with_fold.groupBy(F.col("fold").cast("string").alias("scope")).agg(
-        F.count(F.lit(1)).alias("n_eval"))
-    total = with_fold.count()
+    sizes = scored.groupBy("scope").agg(F.count(F.lit(1)).alias("n_eval"))
+    total = scored.count()
     return sizes.join(auc, "scope", "left").select(
         F.col("scope").cast("int").alias("fold"), (F.lit(total) - F.col("n_eval")).alias("n_train"),
         "n_eval", "auc")
