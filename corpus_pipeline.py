@@ -21,6 +21,10 @@ from pluvial.session import run_dir
 from pluvial.sources.tables import read_table, stage, write_table
 
 
+#: Score from which a text counts as foreign.  A lower limit drops more clean texts with unusual words.
+SURELY_FOREIGN = 0.9
+
+
 def row_key(docs: DataFrame) -> Callable[[Column], Column]:
     """What names a document, given its text's digest: its doc_id, if each has one of its own.
 
@@ -56,8 +60,8 @@ def wanted_language(spark: SparkSession, docs: DataFrame, data_dir: str,
                     languages: Collection[str] = ("en",)) -> DataFrame:
     """Keep texts in the given languages; null texts and those without letters have none.
 
-    A text goes only if another language is more likely than all others together,
-    so short and mixed ones stay.  Without given languages, or without labelled
+    A text goes only if it is surely in another language (``SURELY_FOREIGN``),
+    so short, odd and mixed ones stay.  Without given languages, or without labelled
     texts to learn from, every text with letters stays.
     """
     network = train(docs) if languages else None
@@ -65,7 +69,7 @@ def wanted_language(spark: SparkSession, docs: DataFrame, data_dir: str,
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     if not set(languages) & set(network.languages):
         raise ValueError(f"no labelled text in {', '.join(languages)} to learn from")
-    other = ~F.col("lang_pred").isin(*languages) & (F.col("score") > 0.5)
+    other = ~F.col("lang_pred").isin(*languages) & (F.col("score") > SURELY_FOREIGN)
     return without(docs, lambda rows: identify(rows, network).filter(other | (F.col("lang_pred") == UNDETERMINED)))
 
 
