@@ -106,6 +106,13 @@ def _join_model(df: DataFrame, table: DataFrame, by: str, n_scopes: int) -> Data
     return df.join(small, on=by, how="inner")
 
 
+def training_design(rows: DataFrame, table: DataFrame, n_scopes: int, categoricals: Sequence[str],
+                    numerics: Sequence[str]) -> DataFrame:
+    """scope, label and the standardised features z0, z1, ... of rows whose scope has a model row."""
+    z = standardized(feature_columns(categoricals, numerics))
+    return _join_model(rows, table, "scope", n_scopes).select("scope", "label", *[c.alias(f"z{i}") for i, c in enumerate(z)])
+
+
 def fit(train: DataFrame, by: str = "scope", label: str = "label",
         categoricals: Sequence[str] = spec.CATEGORICALS,
         numerics: Sequence[str] = spec.NUMERIC_FEATURES,
@@ -116,7 +123,8 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
     ``train`` holds only training rows, ``label`` is 0.0 or 1.0.  Dictionaries
     and standardisation come from those rows.  A scope without both classes is
     an error when ``require_all`` is true, else it is left unfitted and listed
-    in ``unfitted``; so is a scope of ``expected`` that has no rows.
+    in ``unfitted``; so is a scope of ``expected`` that has no rows.  With a
+    ``max_iter`` of 0 only dictionaries, statistics and base rates are taken.
     """
     spark = train.sparkSession
     categoricals, numerics = tuple(categoricals), tuple(numerics)
@@ -134,8 +142,7 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
         for r in rows.select("scope").distinct().collect():
             maps[r["scope"]] = {}
 
-    feats = feature_columns(categoricals, numerics)
-    d = len(feats)
+    d = len(categoricals) + len(numerics)
     # Numeric statistics in one grouped pass; the category indexes' statistics
     # follow exactly from the dictionary counts, so no join is needed here.
     stats = rows.groupBy("scope").agg(
@@ -170,10 +177,7 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
     design_model = _model_frame(spark, [
         (s, [maps[s].get(c, {}) for c in categoricals], [len(maps[s].get(c, {})) for c in categoricals],
          info[s][2], info[s][3], None, info[s][0], info[s][1], None) for s in fit_scopes])
-    joined = _join_model(rows, design_model, "scope", len(fit_scopes))
-    z_cols = [f"z{i}" for i in range(d)]
-    design = joined.select("scope", "label", *[z.alias(n) for z, n in zip(standardized(feats), z_cols)]) \
-        .persist()
+    design = training_design(rows, design_model, len(fit_scopes), categoricals, numerics).persist()
 
     # Start from the intercept-only optimum: the log-odds of the scope's base rate.
     coef = {s: np.zeros(d + 1) for s in fit_scopes}
@@ -192,7 +196,7 @@ def fit(train: DataFrame, by: str = "scope", label: str = "label",
         return float(lls[0]) - cost(w), g - penalty * w, h + np.diag(penalty)
 
     try:
-        first = newton_sums(design, {s: [coef[s]] for s in fit_scopes}, d)
+        first = newton_sums(design, {s: [coef[s]] for s in fit_scopes}, d) if max_iter else {}
         state = {s: state_at(coef[s], v) for s, v in first.items()}
         active = set(fit_scopes)
         for _ in range(max_iter):

@@ -156,7 +156,7 @@ def fit_dictionaries(rows: DataFrame) -> DataFrame:
 
 def feature_standardization_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean and sample standard deviation of each of the 21 features."""
-    model = fit_national(prepare(spark, data_dir))
+    model = logistic.fit(training_rows(prepare(spark, data_dir)), max_iter=0)
     return logistic.standardization_rows(model).select("position", "feature", "mean", "stddev")
 
 

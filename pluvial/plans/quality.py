@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pluvial import spec
 from pluvial.functions.parse import is_na_token, parse_number
 from pluvial.operators.clean import distinct_rows, drop_exact_duplicates, parse_numbers
+from pluvial.operators.profiles import add_months, stored_months
+from pluvial.session import run_dir
 from pluvial.sources.tables import observations
 
 KEY = list(spec.ROW_KEY)
@@ -156,6 +158,23 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     return wide.select(F.inline(rows))
 
 
+def reading_drift_monitor(spark: SparkSession, data_dir: str, profiles: str | None = None) -> DataFrame:
+    """Per arrival month and reading: counts, quartiles and how far the values drift from all earlier months'.
+
+    Months already stored under ``profiles`` are neither read nor changed, so a
+    monthly run costs one month.  A month should be complete when it is added.
+    """
+    profiles = profiles or run_dir(spark, "reading_drift_monitor")
+    raw = observations(spark, data_dir)
+    stored = stored_months(spark, profiles)
+    if stored is not None:
+        following = F.add_months(F.lit(stored.agg(F.max("month")).first()[0]), 1)
+        raw = raw.where(F.col("received_at") >= following.cast(raw.schema["received_at"].dataType))
+    parsed = parse_numbers(distinct_rows(raw, spec.READINGS))
+    add_months(parsed.withColumn("month", F.trunc("received_at", "month")), spec.READINGS, profiles)
+    return stored_months(spark, profiles).drop("so_far")
+
+
 def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct place names as sent (variants separate, null included), with row counts."""
     return distinct_rows(observations(spark, data_dir), ["Location"]).groupBy("Location") \
