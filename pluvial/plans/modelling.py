@@ -33,11 +33,10 @@ NATIONAL = "all"
 def _parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows, parsed but with their missing readings, with target, label and split flag.
 
-    Columns that no model job reads (remarks, file names, next-day rainfall)
-    are never shuffled.
+    Columns that no model job reads (remarks, file names) are never shuffled.
     """
     def make() -> DataFrame:
-        columns = ["Location", *spec.READINGS, "PXW", *spec.CATEGORICALS, "RainTomorrow"]
+        columns = ["Location", *spec.READINGS, "PXW", *spec.CATEGORICALS, "RainTomorrow", "RISK_MM"]
         parsed = parse_numbers(distinct_rows(observations(spark, data_dir), columns), spec.READINGS)
         return assign_split(with_label(add_target(fill_categories(parsed))))
 
