@@ -11,7 +11,7 @@ from pluvial.operators.clean import (add_target, column_means, distinct_rows, fi
                                      parse_numbers)
 from pluvial.operators.evaluate import exact_auc
 from pluvial.operators.features import feature_columns, standardized
-from pluvial.operators.saved_model import load_model, save_model
+from pluvial.operators.saved_model import SavedModel, load_model, save_model
 from pluvial.plans.cleaning import with_label
 from pluvial.plans.modelling import NATIONAL, fit_national, prepare, training_rows
 from pluvial.session import run_dir
@@ -20,6 +20,18 @@ from pluvial.sources.tables import observations, stage
 KEY = list(spec.ROW_KEY)
 
 
+def model_before(raw: DataFrame, cutoff: str, path: str) -> SavedModel:
+    """The national rain model of everything that arrived before ``cutoff``, saved under ``path`` and read back."""
+    past = F.col("received_at") < F.lit(cutoff).cast(raw.schema["received_at"].dataType)
+    history = stage(parse_numbers(distinct_rows(raw.where(past), ["Location", *spec.FEATURES, "RainTomorrow"])),
+                    "history")
+    means = stage(column_means(history, spec.NUMERIC_FEATURES), "fill-means")
+    clean = with_label(add_target(fill_categories(fill_with_means(history, spec.NUMERIC_FEATURES, means))))
+    usable = clean.where(F.col("Location").isNotNull() & F.col("label").isNotNull())
+    save_model(logistic.fit(usable.withColumn("scope", F.lit(NATIONAL))), means, path)
+    return load_model(raw.sparkSession, path)
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01 00:00:00",
                         model_dir: str | None = None) -> DataFrame:
     """Train on what arrived before ``cutoff``, save the model, and score all later arrivals from the saved copy.
@@ -28,16 +40,9 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, cutoff: str = "2023-
     a row's probability does not depend on what else arrived.
     """
     raw = observations(spark, data_dir)
+    saved = model_before(raw, cutoff, model_dir or run_dir(spark, "saved_model"))
     past = F.col("received_at") < F.lit(cutoff).cast(raw.schema["received_at"].dataType)
-    history = stage(parse_numbers(distinct_rows(raw.where(past), ["Location", *spec.FEATURES, "RainTomorrow"])),
-                    "history")
-    means = stage(column_means(history, spec.NUMERIC_FEATURES), "fill-means")
-    clean = with_label(add_target(fill_categories(fill_with_means(history, spec.NUMERIC_FEATURES, means))))
-    usable = clean.where(F.col("Location").isNotNull() & F.col("label").isNotNull())
-    path = model_dir or run_dir(spark, "saved_model")
-    save_model(logistic.fit(usable.withColumn("scope", F.lit(NATIONAL))), means, path)
-    later = distinct_rows(raw.where(~past), spec.FEATURES)
-    return load_model(spark, path).score(later, NATIONAL).select(*KEY, "probability")
+    return saved.score(distinct_rows(raw.where(~past), spec.FEATURES), NATIONAL).select(*KEY, "probability")
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
