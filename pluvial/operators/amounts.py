@@ -84,7 +84,7 @@ def fit_amounts(rows: DataFrame, amount: str, thresholds: Sequence[float], max_i
             return -np.inf
         return float(ll + between @ np.log(-np.expm1(-(gaps @ w))) - 0.5 * ridge @ (w * w))
 
-    design = band_design(rows, base, amount, levels).persist()
+    design = logistic.pack(band_design(rows, base, amount, levels)).persist()
 
     def sums(points: list[np.ndarray]) -> tuple[list[float], tuple]:
         lls, slopes = logistic.newton_sums(design, {row["scope"]: points}, d)[row["scope"]]

@@ -74,7 +74,7 @@ def fit_path(train: DataFrame, halvings: int = 10, max_passes: int = 200) -> Spa
     base = logistic.fit(train, max_iter=0)
     row = base.table.first()
     n, d = row["n_train"], len(row["means"])
-    design = logistic.training_design(train, base.table, 1, base.categoricals, base.numerics).persist()
+    design = logistic.pack(logistic.training_design(train, base.table, 1, base.categoricals, base.numerics)).persist()
 
     def sums(points: list[np.ndarray]) -> list[tuple]:
         lls, slopes = logistic.newton_sums(design, {row["scope"]: points}, d, len(points))[row["scope"]]

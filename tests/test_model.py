@@ -195,3 +195,21 @@ def test_stored_rows_are_shared_until_the_feed_changes(spark, sf_small, tmp_path
     feed.where("station_id % 2 = 1").write.mode("append").parquet(f"{tmp_path}/observations.parquet")
     keys = feed.where("Location IS NOT NULL").select(*spec.ROW_KEY).distinct()
     assert M.prepare(spark, str(tmp_path)).count() == keys.count() > first.count()
+
+
+def test_rows_that_train_several_scopes_are_cached_once(spark, sf_dir, national):
+    """Shared rows give each scope the model of its own copy of them, missing numbers included."""
+    rows = M.training_rows(national[0]).withColumns({
+        "scope": (F.col("station_id") % 3).cast("string"), "Sunshine": F.when(F.col("Sunshine") < 9, F.col("Sunshine"))})
+    trains = {"0": ["a", "b"], "1": ["b"], "2": ["a"]}
+    fills = {s: dict.fromkeys(spec.NUMERIC_FEATURES, at) for s, at in (("a", 2.0), ("b", 11.0))}
+    shared = {r["scope"]: r for r in logistic.fit(rows, trains=trains, fills=fills).table.collect()}
+    assert set(shared) == {"a", "b"}
+    for s, r in shared.items():
+        own = rows.where(F.col("scope").isin([k for k, v in trains.items() if s in v])).fillna(fills[s]["Sunshine"], ["Sunshine"])
+        want = logistic.fit(own.withColumn("scope", F.lit(s))).table.first()
+        assert (r["n_train"], r["n_yes"], r["dictionaries"]) == (want["n_train"], want["n_yes"], want["dictionaries"])
+        for c in ("means", "stds", "coefficients"):
+            np.testing.assert_allclose(r[c], want[c], rtol=1e-6, atol=1e-8)
+    packed = logistic.pack(rows.select("scope", "label", *spec.NUMERIC_FEATURES))
+    assert packed.agg(F.sum("n")).first()[0] == rows.count()
