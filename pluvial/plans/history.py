@@ -49,8 +49,8 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each year, a model of all earlier years scored on that year, against their share of rain.
 
     Fill means, dictionaries and statistics of a year's model come from earlier
-    years alone.  All years' models are fitted in the same passes: a row trains
-    every later year's model, so it is repeated once for each of them.
+    years alone.  All years' models are fitted in the same passes, and each row is
+    stored once, although it trains every later year's model.
     """
     parsed = parse_numbers(distinct_rows(observations(spark, data_dir), ["Location", *spec.FEATURES, "RainTomorrow"]))
     rows = stage(with_label(add_target(fill_categories(parsed))).withColumn("year", F.year("Date")), "yearly-rows")
@@ -62,7 +62,8 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     means = stage(sums.select("year", F.row_number().over(Window.orderBy("year")).alias("nth"), *[
         F.coalesce(F.try_divide(F.sum(f"sum_{c}").over(earlier), F.sum(f"n_{c}").over(earlier)), F.lit(0.0))
         .alias(f"mean_{c}") for c in spec.NUMERIC_FEATURES]).where("nth > 1").drop("nth"), "yearly-means")
-    years = sorted(r["year"] for r in means.select("year").collect())
+    fills = {str(r["year"]): {c: r[f"mean_{c}"] for c in spec.NUMERIC_FEATURES} for r in means.collect()}
+    years = [str(r["year"]) for r in sums.select("year").collect()]
 
     usable = rows.where(F.col("Location").isNotNull() & F.col("label").isNotNull())
 
@@ -72,8 +73,8 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"mean_{c}")) for c in spec.NUMERIC_FEATURES}) \
             .drop(*[f"mean_{c}" for c in spec.NUMERIC_FEATURES]).withColumn("scope", F.col("scope").cast("string"))
 
-    later = F.filter(F.array(*[F.lit(y) for y in years]).cast("array<int>"), lambda y: y > F.col("year"))
-    model = logistic.fit(filled(usable.withColumn("scope", F.explode(later))), require_all=False)
+    later = {y: [s for s in fills if int(s) > int(y)] for y in years}
+    model = logistic.fit(usable, by="year", require_all=False, trains=later, fills=fills)
     scored = stage(logistic.score(model, filled(usable.withColumn("scope", F.col("year"))))
                    .select("scope", "label", "probability"), "backtest-scores")
     quality = scored.groupBy("scope").agg(F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier")) \
