@@ -15,7 +15,7 @@ from pluvial.operators.calibration import Calibration
 from pluvial.operators.clean import parse_numbers
 from pluvial.operators.current import latest_per_key
 from pluvial.operators.logistic import ModelFitError
-from pluvial.operators.neighbours import near_pairs
+from pluvial.operators.neighbours import near_pairs, neighbour_means, regions
 from pluvial.operators.previous import previous_known
 from pluvial.plans import refinements as R
 from pluvial.plans.modelling import holdout_scores
@@ -100,6 +100,21 @@ def test_gaps_are_filled_from_all_near_stations(spark, sf_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quality").count() == 2
 
 
+def test_means_in_a_dense_region(spark):
+    """Made-up readings of 300 stations at one town, and of one station without a known place."""
+    places = spark.range(300).select(F.col("id").alias("station_id"), (F.col("id") * 1e-4 - 35).alias("latitude"),
+                                     F.lit(149.0).alias("longitude"))
+    day = F.to_date(F.lit("2020-01-01"))
+    rows = spark.range(301).select(F.col("id").alias("station_id"), F.date_add(day, F.lit(0)).alias("Date"),
+                                   F.when(F.col("id") % 3 > 0, F.col("id").cast("double")).alias("v"))
+    found = neighbour_means(rows, regions(places, "station_id", 50), ["v"], "station_id", "Date", 50)
+    got = {r.station_id: r.near_v for r in found.collect()}
+    assert len(got) == 301 and got.pop(300) is None
+    for a in (0, 7, 299):
+        weight = {b: 1 / (1 + kilometres((a * 1e-4 - 35, 149), (b * 1e-4 - 35, 149))) for b in range(300) if b % 3 and b != a}
+        assert got[a] == pytest.approx(sum(w * b for b, w in weight.items()) / sum(weight.values()), rel=1e-9)
+
+
 def pooled(scores, labels):
     """Isotonic regression by pooling adjacent violators, one block at a time."""
     blocks = []
