@@ -104,6 +104,8 @@ def test_means_in_a_dense_region(spark):
     """Made-up readings of 300 stations at one town, and of one station without a known place."""
     places = spark.range(300).select(F.col("id").alias("station_id"), (F.col("id") * 1e-4 - 35).alias("latitude"),
                                      F.lit(149.0).alias("longitude"))
+    silent = spark.createDataFrame([(1000, -35.4, 149.0), (1001, -34.6, 149.0)], places.schema)  # near, but without reports
+    places = places.unionByName(silent)
     day = F.to_date(F.lit("2020-01-01"))
     rows = spark.range(301).select(F.col("id").alias("station_id"), F.date_add(day, F.lit(0)).alias("Date"),
                                    F.when(F.col("id") % 3 > 0, F.col("id").cast("double")).alias("v"))
