@@ -8,9 +8,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from pluvial.functions.parse import number_of, parse_number
 from pluvial.functions.text import normalize_name, two_decimals
-from pluvial.operators.clean import add_target, drop_exact_duplicates, fill_categories, fill_with_means
+from pluvial.operators import logistic
+from pluvial.operators.clean import (add_target, distinct_rows, drop_exact_duplicates, fill_categories, fill_with_means,
+                                     parse_numbers)
 from pluvial.operators.current import latest_per_key
+from pluvial.operators.features import feature_columns, standardized
 from pluvial.operators.scope import filter_equals, filter_in, scope_or_all, value_found
 from pluvial.operators.split import assign_split, first_by_key
 
@@ -101,3 +105,38 @@ def test_text_helpers(spark):
     assert [r[0] for r in df.select(normalize_name(F.col("c"))).collect()] == ["canberra", "canberra", None, "", "zürich"]
     p = spark.createDataFrame([(0.125,), (0.285,), (0.1,), (None,)], "p double")
     assert [r[0] for r in p.select(two_decimals(F.col("p"))).collect()] == ["0.13", "0.29", "0.10", None]
+
+
+def test_copies_go_after_rows_are_dealt_by_key(spark):
+    """No reading task holds its rows in memory to look for copies; one exchange serves dealing and deduplication."""
+    # made-up readings
+    rows = spark.createDataFrame([(1, "2020-01-01", "a", "1"), (1, "2020-01-01", "a", "1"), (1, "2020-01-02", "a", None)],
+                                 "station_id long, Date string, received_at string, x string").repartition(3)
+    found = distinct_rows(rows, ["x"])
+    assert sorted(found.collect(), key=str) == sorted(set(rows.collect()), key=str)
+    steps = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    dealt = next(i for i, line in enumerate(steps) if "hashpartitioning(station_id" in line)
+    assert all(i < dealt for i, line in enumerate(steps) if "Aggregate" in line)
+
+
+def test_texts_parse_alike_alone_and_in_columns(spark):
+    texts = [None, "", " ", "NA", "1", " 1.5 ", "〃1", "+.5", "-3.", "1e3", "1e400", "1e-400", "1,5", "NaN", "Infinity", "0x1",
+             "1_000", "١", "1 2", "-9999", "1\n", "\x001", "1d", "1f", "9007199254740993", "0.1e+2", "e5"]
+    rows = spark.createDataFrame([(t, t) for t in texts], "t string, x string").coalesce(1)
+    found = parse_numbers(rows.withColumn("want", parse_number(F.col("t"))), ["x"]).collect()
+    assert [r["x"] for r in found] == [r["want"] for r in found] == [number_of(t) for t in texts]
+
+
+def test_scores_of_several_scopes_equal_the_written_out_model(spark):
+    """Unseen categories, missing readings and constant features included."""
+    table = spark.createDataFrame([
+        ("a", [{"x": 0, "y": 1}], [2], [0.5, 3.0, 1.0], [0.5, 2.0, 0.0], [0.1, 1.0, -2.0, 5.0], 9, 4, 1),
+        ("b", [{"y": 0}], [1], [0.2, 1.0, 0.0], [0.4, 1.5, 2.0], [-0.3, 0.5, 0.7, 0.2], 9, 4, 1)], logistic.MODEL_SCHEMA)
+    model = logistic.ScopedLogisticModel(table, None, categoricals=("c",), numerics=("u", "v"))
+    rows = spark.createDataFrame([(s, c, u, v) for s in ("a", "b", "none", None) for c in ("x", "y", "z", None)
+                                  for u in (1.0, None) for v in (2.0, None)], "scope string, c string, u double, v double")
+    eta = logistic.linear_score(standardized(feature_columns(("c",), ("u", "v"))), F.col("coefficients"))
+    want = rows.join(table, "scope").select("scope", "c", "u", "v", eta.alias("e"), logistic.sigmoid(eta).alias("p"))
+    found = logistic.score(model, rows, name="p", linear="e").select(*want.columns)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert found.count() == 32
