@@ -7,7 +7,8 @@ unscaled vector and reports the second class's probability of whichever test
 row Spark returns first.  Its number changes from run to run by design; the
 maintained jobs (``rain_probability_for_city``) fix each of those choices.
 Cleaning uses this library's rules, since the recipe's plain cast cannot read
-the feed's missing-value tokens.
+the feed's missing-value tokens.  Cleaned rows are stored once: every step of the
+recipe reads them again, and a split repeats itself only over rows in a fixed order.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pluvial import spec
 from pluvial.operators.scope import scope_or_all
 from pluvial.operators.vectors import array_to_columns, vector_as_array
 from pluvial.plans.cleaning import cleaned
+from pluvial.sources.tables import stage
 
 
 def unseeded_recipe_answer(spark: SparkSession, data_dir: str, city: str | None = "Canberra") -> DataFrame:
@@ -27,7 +29,7 @@ def unseeded_recipe_answer(spark: SparkSession, data_dir: str, city: str | None
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 
-    rows = scope_or_all(cleaned(spark, data_dir), "Location", city)
+    rows = scope_or_all(stage(cleaned(spark, data_dir), "recipe_rows"), "Location", city)
     rows = rows.withColumn("RainTomorrowFilled", F.coalesce(F.col("RainTomorrow"), F.lit(spec.UNKNOWN)))
     model_rows = rows.drop("RISK_MM", "Date", "Location")
     train, test = model_rows.randomSplit([0.8, 0.2])
