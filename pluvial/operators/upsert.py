@@ -2,9 +2,9 @@
 
 Stored merge-on-read, in two parts under one root folder:
 
-* ``changes/batch=<id>/``: the rows each applied batch brought, reduced to
-  one row per key.  A batch is written with dynamic partition overwrite, so
-  writing the same batch again replaces exactly its own partition.
+* ``changes/batch=<id>/``: the rows each applied batch brought.  A batch is
+  written with dynamic partition overwrite, so writing the same batch again
+  replaces exactly its own partition.
 * ``log/``: one JSON row per applied batch with its inserted and replaced key
   counts.  A batch counts as applied only once its log row exists.
 
@@ -12,7 +12,9 @@ Reading the current table takes, per key, the row with the latest arrival
 over the logged batches.  ``compact`` folds them into a snapshot, which is kept in
 parts (months of ``Date`` by default).  Only parts that the batches touch are written
 anew, as ``snapshots/number=<n>/part=<part>``; one log row names the parts and the
-batches of each compaction.  A part's newest copy counts, and reads merge the
+batches of each compaction.  Whole rows are dealt out once for a load and once for a
+compaction: by ranges of batch or part and key, so that one key's versions meet and each
+task writes few files.  A part's newest copy counts, and reads merge the
 snapshot with all batches that it does not hold, whatever their names.
 
 ``load`` compares a feed with the table by key and arrival time, not by batch
@@ -117,9 +119,8 @@ class LatestArrivalTable:
             return
         number = (self._snapshots().agg(F.max("number")).first()[0] or 0) + 1
         parts = self._parts(self._changes(batches))
-        latest_per_key(self._applied(parts), self.keys, self.order).withColumn("part", self.part) \
-            .hint("rebalance", "part").write.mode("overwrite").partitionBy("part") \
-            .parquet(f"{self.root}/snapshots/number={number}")
+        self._latest_by("part", self._applied(parts).withColumn("part", self.part)) \
+            .write.mode("overwrite").partitionBy("part").parquet(f"{self.root}/snapshots/number={number}")
         self.spark.createDataFrame([(number, parts, batches)], SNAPSHOT_SCHEMA).coalesce(1) \
             .write.mode("append").json(self.snapshot_log_path)
 
@@ -131,46 +132,55 @@ class LatestArrivalTable:
         logged batch is ever written again.
         """
         loads = self.log().agg(F.max(F.substring_index("batch", "+", -1).try_cast("long"))).first()[0] or 0
-        name = F.concat(batch.cast("string"), F.lit(f"+{loads + 1}"))
-        versions = latest_per_key(feed.withColumn("batch", name), [*self.keys, "batch"], self.order)
+        named = feed.withColumn("batch", F.concat(batch.cast("string"), F.lit(f"+{loads + 1}")))
         prior = self._applied(self._parts(feed))
-        if prior is not None:
-            prior_keys = prior.groupBy(*self.keys).agg(F.max(self.order).alias("_prior"))
-            versions = versions.join(prior_keys, self.keys, "left") \
-                .where(F.col("_prior").isNull() | (F.col(self.order) > F.col("_prior")))
-        else:
-            versions = versions.withColumn("_prior", F.lit(None).cast(versions.schema[self.order].dataType))
+        held = None if prior is None else prior.groupBy(*self.keys).agg(F.max(self.order).alias("_prior"))
+
+        def newer(rows: DataFrame) -> DataFrame:
+            if held is None:
+                return rows.withColumn("_prior", F.lit(None).cast(rows.schema[self.order].dataType))
+            return rows.join(held, self.keys, "left").where(F.col("_prior").isNull() | (F.col(self.order) > F.col("_prior")))
+
+        # The report needs keys and arrival times only.
+        versions = newer(named.groupBy(*self.keys, "batch").agg(F.max(self.order).alias(self.order)))
         w = Window.partitionBy(*self.keys).orderBy(self.order).rowsBetween(Window.unboundedPreceding, -1)
         known = F.col("_prior").isNotNull() | (F.count(F.lit(1)).over(w) > 0)
-        return self._write(versions.withColumn("_replaces", known).drop("_prior"))
+        report = versions.withColumn("_replaces", known).groupBy("batch").agg(
+            F.sum((~F.col("_replaces")).cast("long")).alias("inserted"), F.sum(F.col("_replaces").cast("long")).alias("replaced"),
+            F.count(F.lit(1)).alias("rows")).collect()
+        if report:
+            self._write(self._latest_by("batch", newer(named).drop("_prior")))
+        return self._record(report)
 
     def apply_once(self, rows: DataFrame, batch: str) -> DataFrame:
         """Merge a named batch unless it is logged already, at a cost proportional to the batch alone.
 
-        Its inserted and replaced keys are not counted.
+        Its rows are stored as they arrive, and its inserted and replaced keys are not counted.
         """
         if not self.log().where(F.col("batch") == batch).isEmpty():
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        rows = latest_per_key(rows.withColumn("batch", F.lit(batch)), [*self.keys, "batch"], self.order)
-        return self._write(rows.withColumn("_replaces", F.lit(None).cast("boolean")))
-
-    def _write(self, rows: DataFrame) -> DataFrame:
-        """Write rows (with batch and _replaces) into their batches' partitions, then log the batches."""
-        rows = rows.persist()
+        self._write(rows.withColumn("batch", F.lit(batch)))
         try:
-            report = rows.groupBy("batch").agg(F.sum((~F.col("_replaces")).cast("long")).alias("inserted"),
-                                               F.sum(F.col("_replaces").cast("long")).alias("replaced"),
-                                               F.count(F.lit(1)).alias("rows")).collect()
-            # Rebalance by batch: few files per batch, while adaptive execution
-            # splits a large batch over many tasks instead of one.
-            rows.drop("_replaces").hint("rebalance", "batch").write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.changes_path)
-            out = self.spark.createDataFrame(report, LOG_SCHEMA)
-            if report:
-                out.coalesce(1).write.mode("append").json(self.log_path)
-            return out
-        finally:
-            rows.unpersist()
+            stored = self._changes([batch]).count()
+        except AnalysisException:  # a batch without rows leaves no folder
+            stored = 0
+        return self._record([(batch, None, None, stored)] if stored else [])
+
+    def _latest_by(self, folder: str, rows: DataFrame) -> DataFrame:
+        """The latest row per key within each value of the column ``folder``, dealt out for writing by it."""
+        by = [folder, *self.keys]
+        return latest_per_key(rows.repartitionByRange(*by), by, self.order)
+
+    def _write(self, rows: DataFrame) -> None:
+        """Write rows into the partitions of their batches."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.changes_path)
+
+    def _record(self, report: list) -> DataFrame:
+        """Log batches, which count from then on."""
+        out = self.spark.createDataFrame(report, LOG_SCHEMA)
+        if report:
+            out.coalesce(1).write.mode("append").json(self.log_path)
+        return out
 
     def current(self) -> DataFrame:
         """The current table: the latest arrival per key over all logged batches."""

@@ -70,3 +70,29 @@ def test_compaction_writes_only_the_months_a_load_touches(spark):
     assert {p.parts[2] for p in after.keys() - before.keys()} == {"part=2024-02"}
     assert sorted((str(r.Date), r.received_at) for r in table.current().collect()) == [
         ("2024-01-05", 1), ("2024-02-05", 2), ("2024-02-06", 2), ("2024-03-05", 1)]
+
+
+def test_a_load_and_its_compaction_shuffle_whole_rows_once_each(spark, sf_small):
+    def shuffles(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return plan.count("Exchange ")
+
+    feed = observations(spark, sf_small).withColumn("batch", arrival_month())
+    table = LatestArrivalTable(spark, tempfile.mkdtemp(prefix="upsert-"))
+    latest = table._latest_by("batch", feed)
+    assert shuffles(latest) == 1
+    want = feed.groupBy("batch", *KEY).agg(F.max("received_at").alias("received_at"))
+    got = latest.select("batch", *KEY, "received_at")
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_the_report_counts_inserted_and_replaced_keys(spark):
+    def rows(*values):
+        return spark.createDataFrame([(1, k, at) for k, at in values], "station_id long, Date int, received_at int")
+
+    table = LatestArrivalTable(spark, tempfile.mkdtemp(prefix="upsert-"), part="string(Date div 2)")
+    batch = F.col("received_at").cast("string")
+    table.load(rows((1, 1), (1, 1), (2, 1), (1, 2)), batch)
+    table.load(rows((1, 1), (1, 3), (4, 3)), batch)
+    assert sorted((r.batch, r.inserted, r.replaced, r.rows) for r in table.log().collect()) == [
+        ("1+1", 2, 0, 2), ("2+1", 0, 1, 1), ("3+2", 1, 1, 2)]
