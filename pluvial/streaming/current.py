@@ -6,7 +6,7 @@ and the same rows after a failure, and the table skips batches already in its
 log or rewrites exactly that batch's partition, so a replay changes nothing.
 Latest arrival wins whatever the delay: an older version never replaces a
 newer one.  Each micro-batch costs work proportional to its own rows: it is
-reduced to one row per key, written and logged; when the run ends the
+written as it came and logged; when the run ends the
 batches are folded into a snapshot, so reads merge the snapshot with any
 later batches only.
 """
