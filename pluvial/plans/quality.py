@@ -7,11 +7,13 @@ feed is scanned once however many columns are profiled.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvial import spec
-from pluvial.functions.parse import is_na_token, parse_number
+from pluvial.functions.parse import WHITE_SPACE, is_na_token, number_of, parse_number
 from pluvial.operators.clean import distinct_rows, drop_exact_duplicates, parse_numbers
 from pluvial.operators.profiles import add_months, stored_months
 from pluvial.session import run_dir
@@ -42,19 +44,29 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: rows, null cells, NA tokens, unparseable text and the missing share."""
-    dedup = distinct_rows(observations(spark, data_dir), PROFILED)
-    text_cols = {f.name for f in dedup.schema.fields if f.dataType.simpleString() == "string"}
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in PROFILED:
-        aggs.append(_count(F.col(c).isNull()).alias(f"{c}__null"))
-        na = is_na_token(F.col(c)) if c in text_cols else F.lit(False)
-        aggs.append(_count(na).alias(f"{c}__na"))
-        if c in spec.READINGS:
-            bad = F.col(c).isNotNull() & ~is_na_token(F.col(c)) & parse_number(F.col(c)).isNull()
-        else:
-            bad = F.lit(False)
-        aggs.append(_count(bad).alias(f"{c}__unparsed"))
-    wide = dedup.agg(*aggs)
+    raw = observations(spark, data_dir)
+
+    def state(c: str, text: str) -> str:
+        if text.strip(WHITE_SPACE).upper() == "NA":
+            return "a"
+        return "u" if c in spec.READINGS and number_of(text) is None else "."
+
+    @F.arrow_udf("string")
+    def states(*cells: pa.Array) -> pa.Array:
+        """One character for each cell of a row: n null, a NA token, u unparseable, or a dot."""
+        signs = []
+        for c, coded in zip(PROFILED, (cell.dictionary_encode() for cell in cells)):
+            known = pa.array([state(c, text) for text in coded.dictionary.to_pylist()], pa.string())
+            signs.append(pc.fill_null(known.take(coded.indices), "n"))
+        return pc.binary_join_element_wise(*signs, "")
+
+    # Of cells that are not text, only their presence counts.
+    cells = [F.col(c) if raw.schema[c].dataType.simpleString() == "string" else F.when(F.col(c).isNotNull(), "") for c in PROFILED]
+    # Copies have equal states, so rows travel as their key and one short text, whatever their cells hold.
+    dedup = distinct_rows(raw.withColumn("states", states(*cells)), ["states"])
+    wide = dedup.agg(F.count(F.lit(1)).alias("n_rows"), *[
+        _count(F.substring("states", i + 1, 1) == sign).alias(f"{c}__{name}")
+        for i, c in enumerate(PROFILED) for name, sign in (("null", "n"), ("na", "a"), ("unparsed", "u"))])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__null").alias("n_null"),
                               F.col(f"{c}__na").alias("n_na"), F.col(f"{c}__unparsed").alias("n_unparsed"))
                      for c in PROFILED])

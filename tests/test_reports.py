@@ -51,6 +51,12 @@ def test_missing_profile_adds_up(spark, sf_dir):
     assert rows["MinTemp"]["n_na"] > 0 and rows["MinTemp"]["n_unparsed"] > 0
 
 
+def test_missing_profile_shuffles_no_cell_texts(spark, sf_small):
+    plan = Q.missing_value_profile(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "HashAggregate(keys=[station_id" in line]
+    assert dealt and all("states" in line and "MinTemp" not in line for line in dealt)
+
+
 def test_unparseable_values_are_not_numbers(spark, sf_dir):
     df = Q.unparseable_value_report(spark, sf_dir)
     texts = {r["raw_text"] for r in df.collect()}
