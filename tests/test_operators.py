@@ -12,7 +12,8 @@ from pluvial.functions.parse import number_of, parse_number
 from pluvial.functions.text import normalize_name, two_decimals
 from pluvial.operators import logistic
 from pluvial.operators.clean import (add_target, distinct_rows, drop_exact_duplicates, fill_categories, fill_with_means,
-                                     parse_numbers)
+                                     parse_numbers, without_copies)
+from pluvial.operators import clean
 from pluvial.operators.current import latest_per_key
 from pluvial.operators.features import feature_columns, standardized
 from pluvial.operators.scope import filter_equals, filter_in, scope_or_all, value_found
@@ -119,6 +120,22 @@ def test_copies_go_after_rows_are_dealt_by_key(spark):
     assert all(i < dealt for i, line in enumerate(steps) if "Aggregate" in line)
 
 
+def test_only_repeated_rows_are_shuffled(spark, monkeypatch):
+    # made-up readings; a missing key part is a value like any other
+    rows = spark.createDataFrame([(1, "2020-01-01", "a", "1"), (1, "2020-01-01", "a", "1"), (1, "2020-01-02", "a", None),
+                                  (2, None, "a", "3"), (2, None, "a", "3"), (3, "2020-01-02", "b", "4")],
+                                 "station_id long, Date string, received_at string, x string").repartition(3).cache()
+    want = sorted(set(rows.collect()), key=str)
+    found = without_copies(rows)
+    assert sorted(found.collect(), key=str) == want
+    steps = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [i for i, line in enumerate(steps) if "Join" in line]
+    dealt = [i for i, line in enumerate(steps) if "RepartitionByExpression" in line and "station_id" in line]
+    assert len(joins) == 2 and joins[0] < dealt[0] < joins[1] and "LeftSemi" in steps[joins[1]]
+    monkeypatch.setattr(clean, "MAX_REPEATED_KEYS", 1)
+    assert sorted(without_copies(rows).collect(), key=str) == want
+
+
 def test_texts_parse_alike_alone_and_in_columns(spark):
     texts = [None, "", " ", "NA", "1", " 1.5 ", "〃1", "+.5", "-3.", "1e3", "1e400", "1e-400", "1,5", "NaN", "Infinity", "0x1",
              "1_000", "١", "1 2", "-9999", "1\n", "\x001", "1d", "1f", "9007199254740993", "0.1e+2", "e5"]
