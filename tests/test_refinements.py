@@ -47,6 +47,13 @@ def test_previous_report_of_late_and_resent_days(spark):
                    (1, 5, 11): (4, 5), (2, 1, 1): None}
 
 
+def test_previous_report_brings_its_values(spark):
+    """Made-up reports; the third day has no reading and hands on none, and a row's own columns stay."""
+    rows = [(1, dt.date(2020, 1, d), dt.datetime(2020, 1, d + 1), x) for d, x in ((1, 1.5), (2, 2.5), (3, None), (4, 4.5))]
+    known = previous_known(spark.createDataFrame(rows, "station_id long, Date date, received_at timestamp_ntz, x double"), ["x"])
+    assert sorted((r.Date.day, r.x, r.previous_x) for r in known.collect()) == [(1, 1.5, None), (2, 2.5, 1.5), (3, None, 2.5), (4, 4.5, None)]
+
+
 def kilometres(a, b):
     la, lb = math.radians(a[0]), math.radians(b[0])
     h = math.sin((la - lb) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin(math.radians(a[1] - b[1]) / 2) ** 2
