@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvial import spec
-from pluvial.operators.clean import distinct_rows
+from pluvial.operators.clean import without_copies
 from pluvial.operators.logistic import ModelFitError
 from pluvial.plans.history import model_before
 from pluvial.plans.modelling import NATIONAL
@@ -31,7 +31,7 @@ def scored_versions(raw: DataFrame, years: list[int], models: str) -> DataFrame:
     A year's model knows what had arrived by its first day; where that cannot
     train one, the probability is null.
     """
-    rows = distinct_rows(raw, ["Location", *spec.FEATURES])
+    rows = without_copies(raw.select(*spec.ROW_KEY, "Location", *spec.FEATURES))
     parts = []
     for year in years:
         asked = rows.where(F.col("Date").between(F.lit(f"{year}-01-01").cast("date") - DAYS_BACK,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pluvial import spec
 from pluvial.operators import logistic
-from pluvial.operators.clean import (add_target, column_means, distinct_rows, fill_categories, fill_with_means,
-                                     parse_numbers)
+from pluvial.operators.clean import (add_target, column_means, fill_categories, fill_with_means, parse_numbers,
+                                     without_copies)
 from pluvial.operators.evaluate import exact_auc
 from pluvial.operators.features import feature_columns, standardized
 from pluvial.operators.saved_model import SavedModel, load_model, save_model
@@ -23,7 +23,7 @@ KEY = list(spec.ROW_KEY)
 def model_before(raw: DataFrame, cutoff: str, path: str) -> SavedModel:
     """The national rain model of everything that arrived before ``cutoff``, saved under ``path`` and read back."""
     past = F.col("received_at") < F.lit(cutoff).cast(raw.schema["received_at"].dataType)
-    history = stage(parse_numbers(distinct_rows(raw.where(past), ["Location", *spec.FEATURES, "RainTomorrow"])),
+    history = stage(parse_numbers(without_copies(raw.where(past).select(*KEY, "Location", *spec.FEATURES, "RainTomorrow"))),
                     "history")
     means = stage(column_means(history, spec.NUMERIC_FEATURES), "fill-means")
     clean = with_label(add_target(fill_categories(fill_with_means(history, spec.NUMERIC_FEATURES, means))))
@@ -42,7 +42,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, cutoff: str = "2023-
     raw = observations(spark, data_dir)
     saved = model_before(raw, cutoff, model_dir or run_dir(spark, "saved_model"))
     past = F.col("received_at") < F.lit(cutoff).cast(raw.schema["received_at"].dataType)
-    return saved.score(distinct_rows(raw.where(~past), spec.FEATURES), NATIONAL).select(*KEY, "probability")
+    return saved.score(without_copies(raw.where(~past).select(*KEY, *spec.FEATURES)), NATIONAL).select(*KEY, "probability")
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     years alone.  All years' models are fitted in the same passes, and each row is
     stored once, although it trains every later year's model.
     """
-    parsed = parse_numbers(distinct_rows(observations(spark, data_dir), ["Location", *spec.FEATURES, "RainTomorrow"]))
+    parsed = parse_numbers(without_copies(observations(spark, data_dir).select(*KEY, "Location", *spec.FEATURES, "RainTomorrow")))
     rows = stage(with_label(add_target(fill_categories(parsed))).withColumn("year", F.year("Date")), "yearly-rows")
 
     # One row per year: means of all earlier years from running sums and counts.
